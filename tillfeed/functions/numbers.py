@@ -69,8 +69,21 @@ def scale_float(c: Column, implied_decimals: int) -> Column:
 
 
 def round_half_up(c: Column, places: int) -> Column:
-    """Round a float's exact value half away from zero; NaN and infinity give 0."""
-    rounded = F.round(c.cast("double"), places).cast("float")
+    """Round a float's exact value half away from zero; NaN and infinity give 0.
+
+    A float has 24 significant bits, so its double value times 10^places
+    (places up to 4) is exact in a double, and so is adding one half below
+    2^52: ``floor(|x| * 10^p + 0.5)`` is the exact half-up rounding, with no
+    decimal conversion.  Dividing back gives the double nearest to the rounded
+    decimal, which is then narrowed to the nearest float.
+    """
+    if places > 4:
+        rounded = F.round(c.cast("double"), places).cast("float")
+    else:
+        d = c.cast("double")
+        scale = float(10 ** places)
+        units = F.floor(F.abs(d) * F.lit(scale) + F.lit(0.5)).cast("double")
+        rounded = (F.signum(d) * units / F.lit(scale)).cast("float")
     return F.when(c.isNull(), None).when(_finite(c), rounded).otherwise(F.lit(0.0).cast("float"))
 
 
@@ -88,6 +101,34 @@ def strict_float(raw: Column, implied_decimals: int, places: int | None) -> Colu
     return scaled if places is None else round_half_up(scaled, places)
 
 
+def parse_stage(raw: Column, data_type: str, mode: str) -> Column:
+    """First half of a conversion: the parsed value, or null when the text does not parse.
+
+    Lenient integers are read untrimmed; everything else is trimmed first.
+    Floats are parsed but not yet checked, scaled or rounded.  Splitting the
+    conversion over two projections lets the rest reference the parsed value
+    many times while the text is parsed once.
+    """
+    if data_type == "float":
+        text = jvm_trim(raw)
+        return F.when(is_decimal_number(text), text.try_cast("float"))
+    return parse_integer(raw if mode == "lenient" else jvm_trim(raw), data_type)
+
+
+def finish_stage(parsed: Column, data_type: str, mode: str, implied_decimals: int = 0,
+                 places: int | None = None) -> Column:
+    """Second half of a conversion: finiteness, scaling, rounding, and zero for failures in lenient mode."""
+    if data_type == "float":
+        value = F.when(_finite(parsed), parsed)
+        if mode == "lenient":
+            value = F.coalesce(value, F.lit(0.0).cast("float"))
+        scaled = scale_float(value, implied_decimals)
+        return scaled if places is None else round_half_up(scaled, places)
+    if mode == "lenient":
+        return F.coalesce(parsed, F.lit(0).cast(_INT_TYPES[data_type]))
+    return parsed
+
+
 def lenient_number(raw: Column, data_type: str, implied_decimals: int = 0,
                    places: int | None = None) -> Column:
     """Lenient conversion of one raw field: failures become zero."""

@@ -16,8 +16,15 @@ BLANKS = "".join(chr(i) for i in range(0x21))
 
 
 def jvm_trim(c: Column) -> Column:
-    """Remove U+0000..U+0020 from both ends; an all-blank value becomes ''."""
-    return F.btrim(c, F.lit(BLANKS))
+    """Remove U+0000..U+0020 from both ends; an all-blank value becomes ''.
+
+    Spaces are stripped first with the plain ``trim``, which is a fast scan;
+    ``btrim`` with the full character set then only sees the short remainder.
+    Both strip subsets of the same set, so the result is the same as one
+    ``btrim`` with the full set, without its per-character set lookup over long
+    blank padding.
+    """
+    return F.btrim(F.trim(c), F.lit(BLANKS))
 
 
 def utf8_text(c: Column) -> Column:

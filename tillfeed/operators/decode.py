@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfeed.functions.numbers import exact_decimal, lenient_number, strict_number
+from tillfeed.functions.numbers import exact_decimal, finish_stage, lenient_number, parse_stage, strict_number
 from tillfeed.functions.text import jvm_trim
 from tillfeed.layout import Field, Layout
 from tillfeed.operators.envelope import BAD_LENGTH, BAD_NUMBER
@@ -76,6 +76,26 @@ def field_value(raw: Column, f: Field, mode: str, exact: bool = False) -> Column
     return convert(raw, f.data_type, f.implied_decimals, f.round_places)
 
 
+def parsed_value(raw: Column, f: Field, mode: str, exact: bool = False) -> Column:
+    """First projection of :func:`decode`: trimmed text, parsed number or exact decimal."""
+    if not f.numeric:
+        return jvm_trim(raw)
+    if exact and f.data_type == "float":
+        return exact_decimal(raw, f.width or 38, f.implied_decimals)
+    return parse_stage(raw, f.data_type, mode)
+
+
+def finished_value(parsed: Column, f: Field, mode: str, exact: bool = False) -> Column:
+    """Second projection of :func:`decode`: scaling, rounding and lenient zeros."""
+    if not f.numeric:
+        return parsed
+    if exact and f.data_type == "float":
+        if mode == LENIENT:
+            return F.coalesce(parsed, F.lit(0).cast(output_type(f, exact)))
+        return parsed
+    return finish_stage(parsed, f.data_type, mode, f.implied_decimals, f.round_places)
+
+
 def default_value(f: Field, exact: bool = False) -> Column:
     """The default row's value: 0 for numbers, '' for text."""
     if not f.numeric:
@@ -108,10 +128,13 @@ def decode(df: DataFrame, layout: Layout, mode: str = LENIENT, body: str = "body
 
     raw = df.select("*", too_short.alias("_short"),
                     *[cut(b, f, n).alias(f"_raw_{f.name}") for f in layout.fields])
-    typed = raw.select(
-        *[c for c in df.columns],
-        F.col("_short"),
-        *[field_value(F.col(f"_raw_{f.name}"), f, mode, exact).alias(f.name)
+    parsed = raw.select(
+        *df.columns, "_short",
+        *[parsed_value(F.col(f"_raw_{f.name}"), f, mode, exact).alias(f"_parsed_{f.name}")
+          for f in layout.fields])
+    typed = parsed.select(
+        *df.columns, "_short",
+        *[finished_value(F.col(f"_parsed_{f.name}"), f, mode, exact).alias(f.name)
           for f in layout.fields])
     if mode == LENIENT:
         short = F.col("_short")
