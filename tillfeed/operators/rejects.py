@@ -4,7 +4,7 @@ Decoded frames carry an ``error`` column.  The three policies are:
 
 * ``split_rejects``: good rows go on, rejected rows go to a side table;
 * ``fill_defaults``: a rejected row becomes the default row (stamp 0, zeros
-  and empty strings), as the original ingest job upserted them;
+  and empty strings), as legacy ingest upserted them;
 * ``require_valid``: the first rejected row fails the job.  The check is a
   filter, so it fails whatever action runs the plan, and a file write under
   Spark's commit protocol leaves no output behind.

@@ -20,7 +20,7 @@ from tillfeed.plans.common import TABLE_COLUMNS
 from tillfeed.sources.messages import MESSAGE_SCHEMA, from_committed, read_message_files
 from tillfeed.sources.tables import MESSAGES, OFFSETS, read_table
 from tillfeed.streaming.changelog import CHANGES, compact, current, read_kind
-from tillfeed.streaming.ingest import ARRIVAL, STAMP, IngestSettings, start_ingest, start_original_job
+from tillfeed.streaming.ingest import ARRIVAL, STAMP, IngestSettings, start_ingest, start_legacy_ingest
 from tillfeed.streaming.monitor import flush_open_minutes, reject_log, start_dedupe, start_minute_metrics
 from tillfeed.workspace import new_folder
 
@@ -136,17 +136,17 @@ def stream_ingest_metrics_per_minute(spark: SparkSession, folder: str) -> DataFr
     return flush_open_minutes(emitted, common.messages(spark, folder))
 
 
-def reference_compatible_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The original job's outcomes: default rows upserted, a bad envelope aborting its batch."""
+def legacy_compatible_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy ingest outcomes: default rows upserted, a bad envelope aborting its batch."""
     table = new_folder(spark, "price-table")
     settings = IngestSettings(layout=common.lenient(spark, folder), table=table,
                               checkpoint=new_folder(spark, "checkpoint"), trigger=RUN_TO_END)
-    _run(start_original_job(message_stream(spark, folder), settings))
+    _run(start_legacy_ingest(message_stream(spark, folder), settings))
     return _table(spark, folder, table)
 
 
 __all__ = [
-    "catalog_compaction", "read_message_stream", "reference_compatible_ingest",
+    "catalog_compaction", "read_message_stream", "legacy_compatible_ingest",
     "stream_dedupe_replays", "stream_ingest_exact_upsert", "stream_ingest_metrics_per_minute",
     "stream_ingest_strict_upsert", "stream_ingest_upsert", "stream_reject_log",
     "stream_replay_from_earliest", "stream_restart_from_commits", "stream_upsert_by_stamp",

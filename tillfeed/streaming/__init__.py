@@ -2,7 +2,7 @@
 
 from tillfeed.streaming.changelog import compact, current, read_kind
 from tillfeed.streaming.dumps import read_dump_stream, start_dump_ingest
-from tillfeed.streaming.ingest import IngestSettings, start_ingest, start_original_job
+from tillfeed.streaming.ingest import IngestSettings, start_ingest, start_legacy_ingest
 from tillfeed.streaming.monitor import (
     drop_replays,
     flush_open_minutes,
@@ -14,5 +14,5 @@ from tillfeed.streaming.monitor import (
 __all__ = [
     "IngestSettings", "compact", "current", "drop_replays", "flush_open_minutes",
     "read_dump_stream", "read_kind", "reject_log", "start_dedupe", "start_dump_ingest",
-    "start_ingest", "start_minute_metrics", "start_original_job",
+    "start_ingest", "start_minute_metrics", "start_legacy_ingest",
 ]
