@@ -14,11 +14,9 @@ task.  Large exports should use ``single_file=False``: one part per partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Never written by the export; lets empty fields read back as empty strings.
-_NO_NULL_MARKER = "\u0000<null>\u0000"
-
 
 def csv_path(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}.csv"
@@ -47,10 +45,17 @@ def read_export_lines(spark: SparkSession, directory: str) -> DataFrame:
 
 def read_export(spark: SparkSession, directory: str, schema: T.StructType,
                 sep: str = ";") -> DataFrame:
-    """Read an export back with its declared types; empty fields are ''."""
-    return (spark.read.option("header", True).option("sep", sep)
-            .option("nullValue", _NO_NULL_MARKER).option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST")
-            .schema(schema).csv(directory))
+    """Read an export back with its declared types.
+
+    The file writes empty strings and nulls the same way (nothing between two
+    separators), and the CSV reader returns null for such a field, so text
+    columns read it back as ''.
+    """
+    df = (spark.read.option("header", True).option("sep", sep)
+          .option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False)
+          .option("mode", "FAILFAST")
+          .schema(schema).csv(directory))
+    return df.select(*[F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                       for f in schema.fields])
