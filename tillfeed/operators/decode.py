@@ -147,7 +147,10 @@ def decode(df: DataFrame, layout: Layout, mode: str = LENIENT, body: str = "body
     for f in layout.numeric_fields:
         failed = failed | F.col(f.name).isNull()
     err = F.when(F.col("_short"), F.lit(BAD_LENGTH)).when(failed, F.lit(BAD_NUMBER))
-    flagged = typed.select(*df.columns, *layout.names, err.alias(error))
+    # The error depends on every numeric field.  Producing it from a one-row
+    # generator keeps a later filter on it from being pushed below, where the
+    # optimizer would inline every field's conversion into the filter.
+    flagged = typed.select(*df.columns, *layout.names, F.explode(F.array(err)).alias(error))
     return flagged.select(
         *df.columns,
         *[F.when(F.col(error).isNull(), F.col(f.name)).cast(output_type(f, exact)).alias(f.name)

@@ -21,6 +21,7 @@ from tillfeed.operators.envelope import (
     stamp_value,
     with_envelope,
 )
+from tillfeed.operators.upsert import latest_per_key
 
 POSITION = ["topic", "partition", "offset"]
 # Arrival order of messages: broker time, then partition and offset.
@@ -114,3 +115,28 @@ def decode_lines(lines: DataFrame, layout: Layout, mode: str = LENIENT,
                  error="error")
     extra = [file_stamp(F.col("file_name")).alias("rtimestamp")] if stamp else []
     return dec.select(*keep, "L", *layout.names, *extra, "error")
+
+
+def latest_records(messages: DataFrame, layout: Layout, keys: list[str], order: list[str],
+                   mode: str = LENIENT, exact: bool = False, keep: list[str] | None = None,
+                   value: str = "value") -> DataFrame:
+    """The latest decoded message per key, with ``keep``, ``rtimestamp`` and the layout's fields.
+
+    In lenient mode a message that passes the envelope and stamp checks always
+    decodes, so only the key fields are decoded before the shuffle; the raw
+    body travels with the partial group limit and the full layout is decoded
+    for the winning rows alone.  Strict mode must see every number to reject a
+    message, so it decodes everything first.
+    """
+    keep = list(POSITION + ["timestamp"] if keep is None else keep)
+    if mode != LENIENT:
+        decoded = decode_messages(messages, layout, mode, exact=exact, keep=keep, value=value)
+        good = decoded.filter(F.col("error").isNull()).drop("error")
+        return latest_per_key(good, keys, order)
+    key_layout = Layout(layout.name, tuple(layout.field(k) for k in keys))
+    narrow = decode_messages(messages, key_layout, mode, keep=keep, value=value, with_body=True)
+    winners = latest_per_key(narrow.filter(F.col("error").isNull()).drop("error"), keys, order)
+    others = [c for c in winners.columns if c not in keys]
+    full = decode(winners.select(*others), layout, mode, body="body", length=BODY_LENGTH,
+                  exact=exact, error="_body_error")
+    return full.select(*keep, "rtimestamp", *layout.names)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillfeed.layout import KEY_COLUMNS, RECORD_COLUMNS, Layout
 from tillfeed.operators.decode import LENIENT, STRICT
-from tillfeed.operators.records import POSITION, decode_messages, distinct_positions
-from tillfeed.operators.upsert import arrival_order, upsert
+from tillfeed.operators.records import POSITION, decode_messages, distinct_positions, latest_records
+from tillfeed.operators.upsert import arrival_order, stamp_order, upsert
 from tillfeed.sources.tables import CATALOG, LINES, MESSAGES, read_layout, read_table
 
 TABLE_COLUMNS = ["rtimestamp"] + RECORD_COLUMNS
@@ -57,8 +57,16 @@ def good(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("error").isNull()).drop("error")
 
 
+def latest(spark: SparkSession, folder: str, by_stamp: bool = False) -> DataFrame:
+    """The last decoded message per store and item, by arrival or by newest stamp.
+
+    Replayed copies need no de-duplication: they are identical and tie.
+    """
+    order = stamp_order() if by_stamp else arrival_order()
+    return latest_records(messages(spark, folder), lenient(spark, folder), KEY_COLUMNS, order)
+
+
 def current_table(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed table after the feed: the catalog, each key of a decoded message
     replaced by its last decoded message by arrival."""
-    changes = good(decoded_feed(spark, folder, distinct=False))
-    return upsert(catalog(spark, folder), changes, KEY_COLUMNS, arrival_order())
+    return upsert(catalog(spark, folder), latest(spark, folder), KEY_COLUMNS, arrival_order(), latest=True)

@@ -8,13 +8,14 @@ first, after narrowing to the columns they need.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillfeed.layout import KEY_COLUMNS
 from tillfeed.operators.envelope import with_envelope
 from tillfeed.operators.records import POSITION, distinct_positions
-from tillfeed.operators.upsert import arrival_order, latest_per_key, stamp_order
+from tillfeed.operators.upsert import arrival_order, stamp_order
 from tillfeed.plans import common
 from tillfeed.plans.common import TABLE_COLUMNS
 from tillfeed.sources.tables import OFFSETS, read_table
@@ -22,14 +23,12 @@ from tillfeed.sources.tables import OFFSETS, read_table
 
 def current_price_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and item, the last decoded message by arrival."""
-    good = common.good(common.decoded_feed(spark, folder, distinct=False))
-    return latest_per_key(good, KEY_COLUMNS, arrival_order()).select(*TABLE_COLUMNS)
+    return common.latest(spark, folder).select(*TABLE_COLUMNS)
 
 
 def current_price_by_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and item, the decoded message with the newest stamp (ties: later arrival)."""
-    good = common.good(common.decoded_feed(spark, folder, distinct=False))
-    return latest_per_key(good, KEY_COLUMNS, stamp_order()).select(*TABLE_COLUMNS)
+    return common.latest(spark, folder, by_stamp=True).select(*TABLE_COLUMNS)
 
 
 def _decoded_keys(spark: SparkSession, folder: str, distinct: bool = True,
@@ -40,15 +39,44 @@ def _decoded_keys(spark: SparkSession, folder: str, distinct: bool = True,
     return narrowed.distinct() if distinct else narrowed
 
 
+PERIOD = "hour"
+
+
+def _period(col: str = "timestamp") -> F.Column:
+    """Arrival period: a key's rows are windowed per period, so no task holds a hot key whole."""
+    return F.date_trunc(PERIOD, F.col(col))
+
+
+def _by_period(rows: DataFrame) -> DataFrame:
+    """Narrow rows hash-partitioned by key and arrival period, replayed copies removed.
+
+    The per-period window and the per-period summary both read these rows, so
+    they are kept (memory, then disk) rather than decoded twice; lost blocks
+    are recomputed from the plan.  The de-duplication needs no shuffle of its
+    own, since rows equal in every column share key and period.
+    """
+    keyed = rows.withColumn("_period", _period())
+    return keyed.repartition(*KEY_COLUMNS, "_period").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages carrying an older stamp than one that arrived before them for the key.
 
-    A running maximum over each key's messages in arrival order.
+    The newest earlier stamp is a running maximum in arrival order.  It is
+    computed per key and hour of arrival (a window over a bounded group), plus
+    the maximum of all earlier hours of the key, taken from a small table with
+    one row per key and hour.  An item holding a large share of the feed is
+    thus spread over as many tasks as it has hours.
     """
-    keyed = _decoded_keys(spark, folder)
-    w = (Window.partitionBy(*KEY_COLUMNS).orderBy(*arrival_order())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    newest = keyed.withColumn("newest_earlier_rtimestamp", F.max("rtimestamp").over(w))
+    per_period = [*KEY_COLUMNS, "_period"]
+    keyed = _by_period(_decoded_keys(spark, folder, distinct=False))
+    w = Window.partitionBy(*per_period).orderBy(*arrival_order()).rowsBetween(Window.unboundedPreceding, -1)
+    within = keyed.withColumn("_within", F.max("rtimestamp").over(w))
+    periods = keyed.groupBy(*per_period).agg(F.max("rtimestamp").alias("_period_max"))
+    before = Window.partitionBy(*KEY_COLUMNS).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    carry = periods.select(*per_period, F.max("_period_max").over(before).alias("_carry"))
+    newest = (within.join(carry, per_period)
+              .withColumn("newest_earlier_rtimestamp", F.greatest("_within", "_carry")))
     return (newest.filter(F.col("rtimestamp") < F.col("newest_earlier_rtimestamp"))
             .select(*POSITION, "loja", "plu", "rtimestamp", "newest_earlier_rtimestamp"))
 
@@ -149,12 +177,24 @@ def same_stamp_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded messages that changed a key's current sale price from the previous message."""
+    """Decoded messages that changed a key's current sale price from the previous message.
+
+    The previous price comes from a window per key and hour of arrival; the
+    first message of an hour takes the last price of the key's previous hour
+    from a small table with one row per key and hour.
+    """
     good = common.good(common.decoded_feed(spark, folder, distinct=False))
     cols = POSITION + ["timestamp", "loja", "plu", "rtimestamp", "preco_venda_1_atu"]
-    keyed = good.select(*cols).distinct()
-    w = Window.partitionBy(*KEY_COLUMNS).orderBy(*arrival_order())
-    with_prev = keyed.withColumn("old_price", F.lag("preco_venda_1_atu").over(w))
+    keyed = _by_period(good.select(*cols))
+    per_period = [*KEY_COLUMNS, "_period"]
+    w = Window.partitionBy(*per_period).orderBy(*arrival_order())
+    within = keyed.withColumn("_prev", F.lag("preco_venda_1_atu").over(w))
+    arrival = F.struct(*[F.col(c) for c in arrival_order()])
+    periods = keyed.groupBy(*per_period).agg(F.max_by("preco_venda_1_atu", arrival).alias("_last"))
+    before = Window.partitionBy(*KEY_COLUMNS).orderBy("_period")
+    carry = periods.select(*per_period, F.lag("_last").over(before).alias("_carry"))
+    with_prev = (within.join(carry, per_period)
+                 .withColumn("old_price", F.coalesce("_prev", "_carry")))
     return (with_prev.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("preco_venda_1_atu")))
             .select(*POSITION, "loja", "plu", "rtimestamp", "old_price",
                     F.col("preco_venda_1_atu").alias("new_price")))
