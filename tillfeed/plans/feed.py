@@ -176,8 +176,8 @@ def same_stamp_conflicts(spark: SparkSession, folder: str) -> DataFrame:
             .filter(F.col("versions") >= 2))
 
 
-def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded messages that changed a key's current sale price from the previous message.
+def _price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded messages that changed a key's sale price, with broker time.
 
     The previous price comes from a window per key and hour of arrival; the
     first message of an hour takes the last price of the key's previous hour
@@ -196,10 +196,24 @@ def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
     with_prev = (within.join(carry, per_period)
                  .withColumn("old_price", F.coalesce("_prev", "_carry")))
     return (with_prev.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("preco_venda_1_atu")))
-            .select(*POSITION, "loja", "plu", "rtimestamp", "old_price",
+            .select(*POSITION, "timestamp", "loja", "plu", "rtimestamp", "old_price",
                     F.col("preco_venda_1_atu").alias("new_price")))
 
 
+def price_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded messages that changed a key's current sale price from the previous message."""
+    return _price_changes(spark, folder).drop("timestamp")
+
+
+def store_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and UTC day of arrival: sale-price changes up and down, from consecutive messages per item."""
+    changes = _price_changes(spark, folder)
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("timestamp")) / 86400).cast("int"))
+    return (changes.groupBy("loja", utc_day.alias("day"))
+            .agg(F.count_if(F.col("new_price") > F.col("old_price")).alias("increases"),
+                 F.count_if(F.col("new_price") < F.col("old_price")).alias("decreases")))
+
+
 def approx_distinct_items_per_store(spark: SparkSession, folder: str,
                                     relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Distinct items per store from a HyperLogLog sketch, exact for small stores.
@@ -239,3 +253,14 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
             .select("group_id", "topic", "partition", "committed_offset", "end_offset",
                     F.when(F.col("committed_offset").isNull(), F.col("_all"))
                     .otherwise(F.coalesce("_pending", F.lit(0))).cast("bigint").alias("pending")))
+
+
+def reject_rate_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: distinct messages, decoded ones, and rejects by reason."""
+    decoded = common.decoded_feed(spark, folder).select("topic", "partition", "error")
+    return decoded.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("error").isNull()).alias("decoded"),
+        F.count_if(F.col("error") == "null_record").alias("null_record"),
+        F.count_if(F.col("error") == "bad_envelope").alias("bad_envelope"),
+        F.count_if(F.col("error") == "bad_stamp").alias("bad_stamp"))
