@@ -1,5 +1,8 @@
 """Dump files read back with line numbers, and the CSV export format."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from tillfeed.operators.export import export_csv, read_export_lines
@@ -35,3 +38,44 @@ def test_csv_export_format(spark, tmp_path):
     assert lines == sorted(["loja;preco;filler;flag", "1;44.0;;E", "2;1.0E7;x;", "3;0.95;a b;"])
     export_csv(df.filter(F.col("loja") == 1), str(tmp_path), "cadastro")
     assert len(read_export_lines(spark, out).collect()) == 2
+
+
+def _jvm_float(v) -> str:
+    """A 32-bit float as the export prints it: shortest round-trip digits, at least
+    one digit after the point, E notation from 10^7 or below 10^-3."""
+    import numpy as np
+
+    f = np.float32(v)
+    if f == 0:
+        return "-0.0" if np.signbit(f) else "0.0"
+    if 1e-3 <= abs(f) < 1e7:
+        return np.format_float_positional(f, unique=True, trim="0")
+    mantissa, exponent = np.format_float_scientific(f, unique=True, trim="0").split("e")
+    return f"{mantissa}E{int(exponent)}"
+
+
+def _expected_line(row, types) -> str:
+    out = []
+    for value, kind in zip(row, types):
+        if value is None:
+            out.append("")
+        elif kind == "float":
+            out.append(_jvm_float(value))
+        else:
+            out.append(str(value))
+    return ";".join(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_catalog_export_matches_a_line_by_line_rendering(spark, data_dir, folder):
+    import pyarrow.parquet as pq
+
+    from tillfeed.plans import catalog
+
+    path = f"{data_dir}/{folder}"
+    table = pq.read_table(f"{path}/price_catalog.parquet")
+    types = ["float" if str(t) == "float" else "other" for t in table.schema.types]
+    expected = Counter([";".join(table.column_names)] +
+                       [_expected_line(r, types) for r in zip(*[c.to_pylist() for c in table.columns])])
+    got = Counter(r["line"] for r in catalog.csv_export(spark, path).collect())
+    assert got == expected, (list((got - expected).elements())[:3], list((expected - got).elements())[:3])
