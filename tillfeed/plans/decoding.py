@@ -16,12 +16,12 @@ from tillfeed.functions.numbers import (
     lenient_number,
     parse_float,
     parse_integer,
+    parse_stage,
     round_half_up,
-    strict_number,
 )
 from tillfeed.functions.text import jvm_trim, utf8_text
 from tillfeed.layout import Layout
-from tillfeed.operators.decode import LENIENT, STRICT, cut, decode, field_value
+from tillfeed.operators.decode import LENIENT, STRICT, cut, decode
 from tillfeed.operators.envelope import BODY_LENGTH, envelope_error, stamp_value, with_envelope
 from tillfeed.operators.export import export_csv
 from tillfeed.operators.records import POSITION, decode_messages, decoded_bodies
@@ -187,50 +187,50 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lenient_strict_disagreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Fields whose lenient and strict values differ, for messages both decoders accept."""
+    """Fields whose lenient and strict values differ, for messages both decoders accept.
+
+    The body is decoded twice, once per layout, each with the two-projection
+    decode, and the 24 pairs are compared null-safely.
+    """
     lenient = common.lenient(spark, folder)
     strict = common.strict(spark, folder)
-    src = common.positions(spark, folder)
-    env = with_envelope(src, value="value")
-    env = env.filter(F.col("matched") & stamp_value(F.col("stamp")).isNotNull()).select(*POSITION, "body")
-    both = env.select(
-        *POSITION,
-        *[_value(lenient, f.name, LENIENT).alias(f"l_{f.name}") for f in lenient.fields],
-        *[_value(strict, f.name, STRICT).alias(f"s_{f.name}") for f in strict.fields],
-    )
-    ok = F.lit(True)
-    for f in strict.numeric_fields:
-        ok = ok & F.col(f"s_{f.name}").isNotNull()
-    names = [f.name for f in lenient.fields if f.name in set(strict.names)]
-    differs = F.array(*[F.when(~F.col(f"l_{n}").eqNullSafe(F.col(f"s_{n}")), F.lit(n)) for n in names])
-    return (both.filter(ok)
+    env = with_envelope(common.positions(spark, folder), value="value")
+    bodies = env.filter(F.col("matched") & stamp_value(F.col("stamp")).isNotNull()).select(*POSITION, "body")
+    by_lenient = decode(bodies, lenient, LENIENT, body="body", length=BODY_LENGTH, error="_lenient_error")
+    by_lenient = by_lenient.select(*POSITION, "body", *[F.col(n).alias(f"l_{n}") for n in lenient.names])
+    both = decode(by_lenient, strict, STRICT, body="body", length=BODY_LENGTH, error="_strict_error")
+    names = [n for n in lenient.names if n in set(strict.names)]
+    differs = F.array(*[F.when(~F.col(f"l_{n}").eqNullSafe(F.col(n)), F.lit(n)) for n in names])
+    return (both.filter(F.col("_strict_error").isNull())
             .select(*POSITION, F.explode(F.array_compact(differs)).alias("column_name")))
 
 
-def _value(layout: Layout, name: str, mode: str) -> F.Column:
-    f = layout.field(name)
-    return field_value(cut(F.col("body"), f, BODY_LENGTH), f, mode)
-
-
 def field_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per numeric field: matching bodies, blank texts, lenient zeroings, strict failures."""
+    """Per numeric field: matching bodies, blank texts, lenient zeroings, strict failures.
+
+    Each field is cut, then parsed once per rule in its own projection; the
+    per-field flags are unpivoted and counted in one aggregation.
+    """
     layout = common.lenient(spark, folder)
-    bodies = _bodies(spark, folder)
-    checks = []
-    for f in layout.numeric_fields:
-        raw = cut(F.col("body"), f, BODY_LENGTH)
-        blank = raw.rlike(r"^ +\z")
-        if f.data_type == "float":
-            lenient_ok = parse_float(jvm_trim(raw)).isNotNull()
-        else:
-            lenient_ok = parse_integer(raw, f.data_type).isNotNull()
-        strict_ok = strict_number(raw, f.data_type, f.implied_decimals, f.round_places).isNotNull()
-        checks.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            blank.alias("blank"),
-            (~blank & ~lenient_ok).alias("lenient_invalid"),
-            (~strict_ok).alias("strict_invalid")))
-    per_field = bodies.select(F.explode(F.array(*checks)).alias("c")).select("c.*")
+    numeric = layout.numeric_fields
+    raws = _bodies(spark, folder).select(
+        *[cut(F.col("body"), f, BODY_LENGTH).alias(f"r_{f.name}") for f in numeric])
+    parsed = raws.select(*[c for f in numeric for c in (
+        F.col(f"r_{f.name}").rlike(r"^ +\z").alias(f"b_{f.name}"),
+        parse_stage(F.col(f"r_{f.name}"), f.data_type, LENIENT).alias(f"l_{f.name}"),
+        parse_stage(F.col(f"r_{f.name}"), f.data_type, STRICT).alias(f"s_{f.name}"))])
+
+    def ok(c: str, f) -> F.Column:
+        v = F.col(c)
+        return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))) if f.data_type == "float" \
+            else v.isNotNull()
+
+    checks = [F.struct(F.lit(f.name).alias("column_name"),
+                       F.col(f"b_{f.name}").alias("blank"),
+                       (~F.col(f"b_{f.name}") & ~ok(f"l_{f.name}", f)).alias("lenient_invalid"),
+                       (~ok(f"s_{f.name}", f)).alias("strict_invalid"))
+              for f in numeric]
+    per_field = parsed.select(F.explode(F.array(*checks)).alias("c")).select("c.*")
     return per_field.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("bodies"),
         F.count_if("blank").alias("blank"),
