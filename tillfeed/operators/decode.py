@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfeed.functions.numbers import exact_decimal, finish_stage, lenient_number, parse_stage, strict_number
+from tillfeed.functions.numbers import exact_decimal, finish_stage, parse_stage
 from tillfeed.functions.text import jvm_trim
 from tillfeed.layout import Field, Layout
 from tillfeed.operators.envelope import BAD_LENGTH, BAD_NUMBER
@@ -63,19 +63,6 @@ def split_fields(df: DataFrame, layout: Layout, body: str = "body",
     return df.select("*", *[cut(b, f, length).alias(f.name) for f in layout.fields])
 
 
-def field_value(raw: Column, f: Field, mode: str, exact: bool = False) -> Column:
-    """Typed value of one raw field under a decoding mode."""
-    if not f.numeric:
-        return jvm_trim(raw)
-    if exact and f.data_type == "float":
-        value = exact_decimal(raw, f.width or 38, f.implied_decimals)
-        if mode == LENIENT:
-            value = F.coalesce(value, F.lit(0).cast(f"decimal({f.width or 38},{f.implied_decimals})"))
-        return value
-    convert = lenient_number if mode == LENIENT else strict_number
-    return convert(raw, f.data_type, f.implied_decimals, f.round_places)
-
-
 def parsed_value(raw: Column, f: Field, mode: str, exact: bool = False) -> Column:
     """First projection of :func:`decode`: trimmed text, parsed number or exact decimal."""
     if not f.numeric:
