@@ -122,3 +122,30 @@ def test_dump_lines_measure_before_line_break(spark):
     assert out[3]["error"] == "bad_length"
     strict = {r["line_number"]: r for r in decode_lines(df, STRICT, "strict").collect()}
     assert strict[1]["L"] == 401
+
+
+def test_error_policies(spark):
+    from tillfeed.operators.rejects import apply_policy
+
+    # Made-up messages: a good one, one with no envelope, one with letters in the stamp.
+    rows = [(0, message(body())), (1, "not a record"), (2, message(body(), stamp="X" * 14))]
+    df = spark.createDataFrame([("t", 0, o, v.encode()) for o, v in rows],
+                               "topic string, partition int, offset bigint, value binary")
+    decoded = decode_messages(df, LENIENT, "lenient")
+    kept = {r["offset"]: r["error"] for r in apply_policy(decoded, LENIENT, "reject").collect()}
+    assert kept == {0: None, 1: "bad_envelope", 2: "bad_stamp"}
+    defaults = {r["offset"]: r for r in apply_policy(decoded, LENIENT, "default").collect()}
+    assert defaults[1]["loja"] == 0 and defaults[1]["rtimestamp"] == 0 and defaults[1]["filler"] == ""
+    assert defaults[0]["loja"] == 4
+    mixed = {r["offset"]: r for r in apply_policy(decoded, LENIENT, {"bad_stamp": "default"}).collect()}
+    assert mixed[2]["error"] is None and mixed[2]["rtimestamp"] == 0 and mixed[1]["error"] == "bad_envelope"
+    with pytest.raises(Exception, match="bad_envelope"):
+        apply_policy(decoded, LENIENT, {"bad_envelope": "fail"}, describe=["offset"]).collect()
+
+
+def test_decode_messages_policy_argument(spark):
+    # Made-up messages: one good, one null.
+    df = spark.createDataFrame([("t", 0, 0, message(body()).encode()), ("t", 0, 1, None)],
+                               "topic string, partition int, offset bigint, value binary")
+    rows = {r["offset"]: r for r in decode_messages(df, LENIENT, "lenient", on_error="default").collect()}
+    assert rows[1]["rtimestamp"] == 0 and rows[1]["error"] is None and rows[0]["plu"] == 352

@@ -11,11 +11,11 @@ from tillfeed.operators.records import (
     distinct_positions,
     latest_records,
 )
-from tillfeed.operators.rejects import fill_defaults, require_valid, split_rejects
+from tillfeed.operators.rejects import apply_policy, fill_defaults, require_valid, split_rejects
 from tillfeed.operators.upsert import latest_per_key, upsert
 
 __all__ = [
-    "cast_columns", "round_columns", "scale_columns", "trim_columns", "with_stamp",
+    "apply_policy", "cast_columns", "round_columns", "scale_columns", "trim_columns", "with_stamp",
     "decode", "decode_lines", "decode_messages", "decoded_bodies", "distinct_positions", "latest_records",
     "export_csv", "fill_defaults", "latest_per_key", "read_export", "read_export_lines",
     "require_valid", "split_envelope", "split_fields", "split_rejects", "upsert",

@@ -21,6 +21,7 @@ from tillfeed.operators.envelope import (
     stamp_value,
     with_envelope,
 )
+from tillfeed.operators.rejects import apply_policy
 from tillfeed.operators.upsert import latest_per_key
 
 POSITION = ["topic", "partition", "offset"]
@@ -44,11 +45,14 @@ def distinct_positions(messages: DataFrame, columns: list[str] | None = None) ->
 
 def decode_messages(messages: DataFrame, layout: Layout, mode: str = LENIENT,
                     exact: bool = False, keep: list[str] | None = None,
-                    value: str = "value", with_body: bool = False) -> DataFrame:
+                    value: str = "value", with_body: bool = False,
+                    on_error: str | dict[str, str] | None = None) -> DataFrame:
     """Decode enveloped messages.
 
     Returns ``keep`` (the position by default), ``rtimestamp``, the layout's
-    fields and ``error``.  Fields are null where ``error`` is set.
+    fields and ``error``.  Fields are null where ``error`` is set, unless
+    ``on_error`` applies a policy to rejected rows (see
+    :func:`tillfeed.operators.rejects.apply_policy`).
     """
     keep = list(POSITION if keep is None else keep)
     src = messages.select(*dict.fromkeys(keep + [value]))
@@ -60,11 +64,12 @@ def decode_messages(messages: DataFrame, layout: Layout, mode: str = LENIENT,
     flagged = dec.select(*keep, *(["body"] if with_body else []), "rtimestamp",
                          *layout.names, err.alias("error"))
     ok = F.col("error").isNull()
-    return flagged.select(
+    out = flagged.select(
         *keep, *(["body"] if with_body else []),
         F.when(ok, F.col("rtimestamp")).alias("rtimestamp"),
         *[F.when(ok, F.col(n)).alias(n) for n in layout.names],
         "error")
+    return out if on_error is None else apply_policy(out, layout, on_error, describe=keep, exact=exact)
 
 
 def decoded_bodies(messages: DataFrame, layout: Layout, mode: str = LENIENT,

@@ -8,6 +8,8 @@ Decoded frames carry an ``error`` column.  The three policies are:
 * ``require_valid``: the first rejected row fails the job.  The check is a
   filter, so it fails whatever action runs the plan, and a file write under
   Spark's commit protocol leaves no output behind.
+
+``apply_policy`` picks one of these per reason.
 """
 
 from __future__ import annotations
@@ -46,3 +48,41 @@ def require_valid(decoded: DataFrame, describe: list[str], error: str = "error")
     message = F.concat(F.lit("invalid record: "), *parts, F.lit("reason="), F.col(error))
     check = F.when(F.col(error).isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
     return decoded.filter(check.cast("boolean")).drop(error)
+
+
+REJECT = "reject"
+FAIL = "fail"
+DEFAULT = "default"
+
+
+def apply_policy(decoded: DataFrame, layout: Layout, on_error: str | dict[str, str] = REJECT,
+                 describe: list[str] | None = None, error: str = "error",
+                 exact: bool = False) -> DataFrame:
+    """Handle rejected rows by policy: ``reject`` keeps them with their reason,
+    ``fail`` fails the job on the first one, ``default`` turns them into the
+    default row.  A mapping from reason to policy applies one per reason
+    (reasons it does not name are rejected)."""
+    policies = on_error if isinstance(on_error, dict) else None
+    if policies is None:
+        if on_error == REJECT:
+            return decoded
+        if on_error == FAIL:
+            return require_valid(decoded, describe or [], error)
+        if on_error == DEFAULT:
+            return fill_defaults(decoded, layout, error, exact).withColumn(error, F.lit(None).cast("string"))
+        raise ValueError(f"unknown policy {on_error!r}")
+    unknown = set(policies.values()) - {REJECT, FAIL, DEFAULT}
+    if unknown:
+        raise ValueError(f"unknown policies {sorted(unknown)}")
+    fatal = [r for r, p in policies.items() if p == FAIL]
+    defaulted = [r for r, p in policies.items() if p == DEFAULT]
+    out = decoded
+    if fatal:
+        marked = out.withColumn("_fatal", F.when(F.col(error).isin(*fatal), F.col(error)))
+        out = require_valid(marked, describe or [], "_fatal")
+    if defaulted:
+        is_default = F.col(error).isin(*defaulted)
+        filled = fill_defaults(out.withColumn("_default", F.when(is_default, F.col(error))), layout, "_default",
+                               exact)
+        out = filled.withColumn(error, F.when(~is_default, F.col(error))).drop("_default")
+    return out
