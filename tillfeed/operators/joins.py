@@ -1,0 +1,20 @@
+"""Broadcasting a join side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast on the strength of a count alone.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap when the
+    side turns out large; a large side is then joined by shuffle (and adaptive
+    execution may still broadcast it if its measured size allows).
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillfeed.layout import KEY_COLUMNS
 from tillfeed.operators.envelope import with_envelope
+from tillfeed.operators.joins import broadcast_if_small
 from tillfeed.operators.records import POSITION, distinct_positions
 from tillfeed.operators.upsert import arrival_order, stamp_order
 from tillfeed.plans import common
@@ -244,8 +245,8 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     # The result has a row for every group and partition, including partitions a
     # group never committed; both sides are metadata, one row per consumer group
     # and one per topic partition, so this product is small by construction.
-    grid = F.broadcast(groups).crossJoin(ends)
-    pending = (offsets.join(commits, ["topic", "partition"])
+    grid = broadcast_if_small(groups).crossJoin(ends)
+    pending = (offsets.join(broadcast_if_small(commits), ["topic", "partition"])
                .filter(F.col("offset") >= F.col("committed_offset"))
                .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_pending")))
     return (grid.join(commits, ["group_id", "topic", "partition"], "left")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillfeed.operators.joins import broadcast_if_small
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -95,10 +97,11 @@ def from_committed(messages: DataFrame, commits: DataFrame, group: str) -> DataF
     """Messages at or above the group's committed offset; all of a partition without one.
 
     ``commits`` has one row per group and partition, so the filter is a join
-    against a table the size of the partition list.
+    against a table the size of the partition list, broadcast once its row
+    count is checked.
     """
     c = (commits.filter(F.col("group_id") == group)
          .groupBy("topic", "partition").agg(F.max("committed_offset").alias("_committed")))
-    joined = messages.join(F.broadcast(c), ["topic", "partition"], "left")
+    joined = messages.join(broadcast_if_small(c), ["topic", "partition"], "left")
     return (joined.filter(F.col("_committed").isNull() | (F.col("offset") >= F.col("_committed")))
             .drop("_committed"))
