@@ -167,17 +167,24 @@ def layout_from_rows(name: str, rows) -> Layout:
     return Layout(name, tuple(fields))
 
 
+# A layout is a record description: more fields than this is not a layout table.
+MAX_FIELDS = 10_000
+
+
 def layout_from_table(layouts: DataFrame, name: str) -> Layout:
     """Read one layout from a ``record_layout`` table.
 
     The table holds a few dozen rows (one per field and layout), so the rows of
     one layout are brought to the driver to build the column expressions; the
-    decoding itself runs on the executors.
+    decoding itself runs on the executors.  A table with more than
+    ``MAX_FIELDS`` rows for one layout is refused rather than read.
     """
     rows = (layouts.filter(layouts["layout"] == name)
             .select("field_no", "column_name", "data_type", "start_pos", "end_pos",
                     "implied_decimals", "round_places")
             .dropDuplicates(["field_no"])
-            .limit(1000)
+            .limit(MAX_FIELDS + 1)
             .collect())
+    if len(rows) > MAX_FIELDS:
+        raise ValueError(f"layout {name!r} has more than {MAX_FIELDS} fields")
     return layout_from_rows(name, [r.asDict() for r in rows])
