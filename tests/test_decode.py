@@ -29,6 +29,7 @@ def test_worked_record_strict_keeps_four_places(spark):
     assert row["body_error"] is None
 
 
+# Made-up store fields: padded, signed, blank and corrupted text.
 @pytest.mark.parametrize("loja, lenient, strict", [
     ("  12", 0, 12),
     ("-012", -12, -12),
@@ -44,6 +45,7 @@ def test_store_field_cases(spark, loja, lenient, strict):
     assert s["body_error"] == (None if strict is not None else "bad_number")
 
 
+# Made-up price fields, including NaN, infinity and values beyond float precision.
 @pytest.mark.parametrize("price, lenient, strict", [
     ("       3399", 33.99, 33.99),
     ("        NaN", 0.0, None),
@@ -80,6 +82,7 @@ def test_short_bodies(spark):
 
 
 def test_message_outcomes(spark):
+    # Made-up messages, most of them deliberately corrupted.
     good = body()
     rows = [
         (0, message(good)),
@@ -111,6 +114,7 @@ def test_rounding_example(spark):
 
 
 def test_dump_lines_measure_before_line_break(spark):
+    # Made-up dump lines: a trailing carriage return, stripped blanks, an empty line.
     lines = [("ac01_loja0004_m20180510000000.txt", 1, body() + "\r"),
              ("ac01_loja0004_m20180510000000.txt", 2, body(p161="N00000000000").rstrip()),
              ("ac01_loja0004_m20180510000000.txt", 3, "")]

@@ -35,6 +35,7 @@ def test_starting_offsets_from_commits():
 
 
 def test_resume_from_committed_offsets(spark):
+    # Made-up positions and consumer-group commits.
     messages = spark.createDataFrame([("t", p, o) for p in range(3) for o in range(5)],
                                      "topic string, partition int, offset bigint")
     commits = spark.createDataFrame([("g", "t", 0, 3), ("g", "t", 2, 5), ("other", "t", 1, 4)],

@@ -48,6 +48,7 @@ def test_upsert_matches_fold(spark, target, change_rows):
 
 
 def test_upsert_twice_is_once_and_batches_compose(spark):
+    # Made-up keyed rows and changes from a seeded generator.
     rnd = random.Random(7)
     target = [(rnd.randint(0, 20), rnd.randint(0, 20), rnd.randint(0, 9), "t") for _ in range(40)]
     target = list(dict.fromkeys(target))
