@@ -69,19 +69,27 @@ def decode_lines_strict_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_candidate_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether (store, item) or (store, manufacturer, product) repeats inside a dump file."""
+    """Whether (store, item) or (store, manufacturer, product) repeats inside a dump file.
+
+    Every decoded line is unpivoted into one row per candidate key, so both
+    candidates are counted in the same aggregations from one scan.
+    """
     decoded = decode_lines(common.lines(spark, folder), common.lenient(spark, folder), LENIENT, stamp=False)
-    decoded = decoded.filter(F.col("error").isNull())
-    results = []
-    for name, cols in KEY_CANDIDATES.items():
-        groups = (decoded.groupBy("file_name", *cols).agg(F.count(F.lit(1)).alias("n"))
-                  .filter(F.col("n") >= 2))
-        per_file = groups.groupBy("file_name").agg(F.count(F.lit(1)).alias("g"))
-        results.append(per_file.agg(
-            F.lit(name).alias("candidate"),
-            F.coalesce(F.sum("g"), F.lit(0)).cast("bigint").alias("duplicate_groups"),
-            F.count(F.lit(1)).alias("files_affected")))
-    return results[0].unionByName(results[1])
+    fields = sorted({c for cols in KEY_CANDIDATES.values() for c in cols})
+    per_candidate = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("candidate"),
+                 F.struct(*[(F.col(c) if c in cols else F.lit(None).cast("int")).alias(c) for c in fields]).alias("k"))
+        for name, cols in KEY_CANDIDATES.items()]))
+    keys = (decoded.filter(F.col("error").isNull())
+            .select("file_name", per_candidate.alias("c")).select("file_name", "c.candidate", "c.k"))
+    repeated = keys.groupBy("candidate", "file_name", "k").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+    per_file = repeated.groupBy("candidate", "file_name").agg(F.count(F.lit(1)).alias("groups"))
+    found = per_file.groupBy("candidate").agg(F.sum("groups").cast("bigint").alias("duplicate_groups"),
+                                              F.count(F.lit(1)).alias("files_affected"))
+    names = spark.createDataFrame([(n,) for n in KEY_CANDIDATES], "candidate string")
+    return (names.join(found, "candidate", "left")
+            .select("candidate", F.coalesce("duplicate_groups", F.lit(0)).cast("bigint").alias("duplicate_groups"),
+                    F.coalesce("files_affected", F.lit(0)).cast("bigint").alias("files_affected")))
 
 
 def store_file_summary(spark: SparkSession, folder: str) -> DataFrame:
