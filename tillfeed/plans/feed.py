@@ -8,7 +8,6 @@ first, after narrowing to the columns they need.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from tillfeed.operators.upsert import arrival_order, stamp_order
 from tillfeed.plans import common
 from tillfeed.plans.common import TABLE_COLUMNS
 from tillfeed.sources.tables import OFFSETS, read_table
+from tillfeed.workspace import checkpointed
 
 
 def current_price_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,12 +52,13 @@ def _by_period(rows: DataFrame) -> DataFrame:
     """Narrow rows hash-partitioned by key and arrival period, replayed copies removed.
 
     The per-period window and the per-period summary both read these rows, so
-    they are kept (memory, then disk) rather than decoded twice; lost blocks
-    are recomputed from the plan.  The de-duplication needs no shuffle of its
-    own, since rows equal in every column share key and period.
+    they are written once to the shared checkpoint folder (``checkpoint()``)
+    rather than decoded twice; this also cuts the lineage, so a lost executor
+    costs no recomputation of the decode.  The de-duplication needs no shuffle
+    of its own, since rows equal in every column share key and period.
     """
     keyed = rows.withColumn("_period", _period())
-    return keyed.repartition(*KEY_COLUMNS, "_period").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    return checkpointed(keyed.repartition(*KEY_COLUMNS, "_period").distinct())
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
