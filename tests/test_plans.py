@@ -24,3 +24,14 @@ def test_current_table_limits_before_the_shuffle(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(common.messages(spark, f"{data_dir}/sf0.001").select("topic", "partition", "offset"))
     assert "value" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_filters_and_columns_reach_the_scan(spark, data_dir):
+    from tillfeed.plans import feed
+
+    folder = f"{data_dir}/sf0.001"
+    plan = _plan(feed.non_ascii_bodies(spark, folder))
+    assert "PushedFilters: [IsNotNull(value)]" in plan
+    counted = _plan(feed.replayed_messages(spark, folder))
+    schema = counted.split("ReadSchema: ")[1].split("\n")[0]
+    assert schema == "struct<topic:string,partition:int,offset:bigint>"
