@@ -79,3 +79,12 @@ def test_catalog_export_matches_a_line_by_line_rendering(spark, data_dir, folder
                        [_expected_line(r, types) for r in zip(*[c.to_pylist() for c in table.columns])])
     got = Counter(r["line"] for r in catalog.csv_export(spark, path).collect())
     assert got == expected, (list((got - expected).elements())[:3], list((expected - got).elements())[:3])
+
+
+def test_csv_export_in_parts(spark, tmp_path):
+    df = spark.range(100).repartition(4).selectExpr("cast(id as int) as loja", "cast(id as float) / 3 as preco")
+    out = export_csv(df, str(tmp_path), "big", single_file=False)
+    parts = [p for p in (tmp_path / "big.csv").iterdir() if p.name.startswith("part-")]
+    assert len(parts) == 4
+    lines = [r["line"] for r in read_export_lines(spark, out).collect()]
+    assert len([line for line in lines if line != "loja;preco"]) == 100

@@ -42,3 +42,15 @@ def test_resume_from_committed_offsets(spark):
                                     "group_id string, topic string, partition int, committed_offset bigint")
     got = sorted((r["partition"], r["offset"]) for r in from_committed(messages, commits, "g").collect())
     assert got == [(0, 3), (0, 4)] + [(1, o) for o in range(5)]
+
+
+def test_group_starting_offsets(spark):
+    from tillfeed.sources.messages import group_starting_offsets
+
+    # Made-up consumer-group commits.
+    commits = spark.createDataFrame(
+        [("price-ingest", "t", 0, 697), ("price-ingest", "t", 2, 10), ("price-audit", "t", 1, 4),
+         ("price-ingest", "other", 1, 99)],
+        "group_id string, topic string, partition int, committed_offset bigint")
+    got = json.loads(group_starting_offsets(commits, "price-ingest", "t", [0, 1, 2]))
+    assert got == {"t": {"0": 697, "1": -2, "2": 10}}

@@ -41,6 +41,21 @@ def starting_offsets_json(topic: str, committed: dict[int, int], partitions: lis
     return json.dumps({topic: {str(p): int(committed.get(p, -2)) for p in sorted(partitions)}})
 
 
+def group_starting_offsets(commits: DataFrame, group: str, topic: str, partitions: list[int]) -> str:
+    """``startingOffsets`` JSON for resuming a topic from a consumer group's commits.
+
+    ``commits`` has the columns of a consumer-offsets table.  It holds one row
+    per group and partition, so the group's commits for one topic (at most one
+    per partition) are read on the driver to build the option.
+    """
+    rows = (commits.filter((F.col("group_id") == group) & (F.col("topic") == topic)
+                           & F.col("partition").isin(*partitions))
+            .groupBy("partition").agg(F.max("committed_offset").alias("committed"))
+            .collect())
+    committed = {int(r["partition"]): int(r["committed"]) for r in rows}
+    return starting_offsets_json(topic, committed, partitions)
+
+
 def kafka_options(brokers: str, topic: str, starting_offsets: str = "earliest",
                   group_prefix: str | None = None, rate_per_partition: int | None = None,
                   partitions: int | None = None, interval_s: float = 1.0,
