@@ -4,6 +4,7 @@ from tillfeed.sources.lines import read_lines
 from tillfeed.sources.messages import (
     MESSAGE_SCHEMA,
     from_committed,
+    group_starting_offsets,
     kafka_options,
     message_values,
     read_message_files,
@@ -11,5 +12,5 @@ from tillfeed.sources.messages import (
 )
 from tillfeed.sources.tables import read_layout, read_table
 
-__all__ = ["MESSAGE_SCHEMA", "from_committed", "kafka_options", "message_values",
+__all__ = ["MESSAGE_SCHEMA", "from_committed", "group_starting_offsets", "kafka_options", "message_values",
            "read_layout", "read_lines", "read_message_files", "read_messages", "read_table"]
