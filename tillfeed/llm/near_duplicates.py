@@ -9,8 +9,9 @@ key of one table: m * m tables from only 2 * m * r values.
 Half keys that no other text has cannot meet in any table, so most texts leave
 before the pairs are formed.  Texts with equal shingle sets are one class from
 the start.  In each table, every member is compared with the first; only members
-that are still in different groups afterwards are compared with each other, so a
-large group of copies costs a number of comparisons in proportion to its size.
+that are still in different groups afterwards are compared with each other, and only
+if the shingles that neither has for itself alone would suffice for a link.  So a
+large family of edited copies costs far fewer comparisons than it has pairs.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -117,6 +118,24 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").filter(similar("text_a", "text_b")).select("a", "b")
 
 
+def _shared_shingles(texts: DataFrame) -> DataFrame:
+    """``id``, ``n`` (set size) and ``shared``: how many shingles of a text any other of ``texts`` has too."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, part in slices(batch["text"]):
+                hashes, first = shingles(part)
+                owner = np.repeat(np.arange(len(part)), np.diff(first))
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(begin, len(part)).take(pa.array(owner)),
+                                                  pa.array(hashes.view(np.int64))], ["id", "shingle"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    found = texts.select("id", "text").mapInArrow(split, f"id {kind}, shingle long")
+    own = (found.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("texts")).filter("texts = 1")
+           .groupBy("id").agg(F.count("*").alias("own")))
+    return (found.groupBy("id").agg(F.count("*").alias("n")).join(own, "id", "left")
+            .select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT,
                     half_keys: int = HALF_KEYS, values: int = VALUES) -> DataFrame:
     """The group of each text: the id column, ``n_shingles``, ``component_id`` and ``kept``.
@@ -143,9 +162,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = tables.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     mixed_keys = (placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                   .filter("low < high").select("key"))
-    open_keys = placed.join(mixed_keys, "key", "left_semi")
-    x, y = (open_keys.select("key", F.col("id").alias(name), F.col("group").alias(f"group_{name}")) for name in "ab")
-    rest = (x.join(y, "key").filter("group_a < group_b").select("a", "b", "group_a", "group_b").distinct()
+    open_keys = stored(placed.join(mixed_keys, "key", "left_semi"), "minhash-open-tables")
+    shared = _shared_shingles(texts.join(open_keys.select("id").distinct(), "id", "left_semi"))
+    x, y = (open_keys.join(shared, "id").select("key", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "group", "n", "shared")))
+            for name in "ab")
+    most = F.least("shared_a", "shared_b")
+    possible = (F.col("group_a") < F.col("group_b")) & (100 * most >= percent * (F.col("n_a") + F.col("n_b") - most))
+    rest = (x.join(y, (x["key"] == y["key"]) & possible)
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a", "group_b").distinct()
             .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")).unionByName(stars), ["a", "b"], "left_anti"))
     late = (_confirmed(rest.select("a", "b"), texts, percent)
             .join(rest, ["a", "b"]).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())

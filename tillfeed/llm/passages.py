@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,8 +81,12 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     space after them; null texts give an empty one.  Ids must not be null; rows
     repeated with the same id are treated alike.  ``window`` must be even.
     """
+    others = [c for c in docs.columns if c not in (id_col, text_col)]
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    # Both joins below read the same columns of the documents, so Spark shuffles the texts once.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       *(F.col(c).alias(f"other_{k}") for k, c in enumerate(others)))
+    texts = rows.select("id", F.coalesce("text", F.lit("")).alias("text"))
 
     digests = texts.select("id", F.unhex(F.md5("text")).alias("digest"))
     firsts = (digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
@@ -106,8 +111,8 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      pa.array(again[:len(hashes)][new])], ["seed", "id", "whole", "again"])
                 done += len(ids)
 
-    found = (texts.withColumn("whole", F.xxhash64("text"))
-             .mapInArrow(seeds, f"seed long, id {kind}, whole long, again boolean"))
+    found = (texts.withColumn("whole", F.hash("text"))
+             .mapInArrow(seeds, f"seed long, id {kind}, whole int, again boolean"))
     repeated = (found.groupBy("seed").agg(F.min("whole").alias("low"), F.max("whole").alias("high"),
                                           F.bool_or("again").alias("again"))
                 .filter("again OR low < high").select("seed"))
@@ -117,6 +122,7 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = window // 2
         for batch in batches:
+            batch = batch.select(["id", "text", "seeds"]).filter(pc.is_valid(batch["seeds"]))
             seeds_of = batch["seeds"]
             done = 0
             for ids, found in _rows(batch):
@@ -137,10 +143,10 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     ["key", "id", "start"])
                 done += len(ids)
 
-    windows = texts.join(suspects, "id").mapInArrow(extend, f"key long, id {kind}, start int")
+    windows = rows.join(suspects, "id", "left").mapInArrow(extend, f"key long, id {kind}, start int")
     place = F.struct("id", "start")
-    earliest = (windows.groupBy("key").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-                .filter("earliest < latest").select("key", "earliest"))
+    earliest = (windows.groupBy("key").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+                .filter("n > 1").drop("n"))
     later = (windows.join(earliest, "key").filter(place > F.col("earliest"))
              .groupBy("id").agg(F.collect_set("start").alias("starts")))
     marks = later.withColumn("copy", F.lit(False)).unionByName(
@@ -164,15 +170,14 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     gone = np.cumsum(edge[:n]) > 0
                 counts.append(n)
                 removed.append(int(gone.sum()))
-                kept.append(_without(found, t, gone) if gone.any() else text)
+                kept.append(_without(found, t, gone) if gone.any() else text or "")
         return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), pa.array(removed, pa.int32()),
                                            pa.array(kept, pa.string())], ["n_words", "n_removed", "kept_text"])
 
-    rows = docs.withColumns({"_id": F.col(id_col), "_text": F.coalesce(text_col, F.lit(""))})
-    marks = marks.withColumnsRenamed({"id": "_id", "starts": "_starts", "copy": "_copy"})
-    result = rows.join(marks, "_id", "left").withColumn("_cut", cut("_text", "_starts", "_copy"))
-    kept = [F.col(c) for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
-    return result.select(*kept, "_cut.n_words", "_cut.n_removed", "_cut.kept_text")
+    result = rows.join(marks, "id", "left").withColumn("cut", cut("text", "starts", "copy"))
+    names = {id_col: "id", text_col: "text"} | {c: f"other_{k}" for k, c in enumerate(others)}
+    kept = [F.col(names[c]).alias(c) for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
+    return result.select(*kept, "cut.n_words", "cut.n_removed", "cut.kept_text")
 
 
 def _without(found: Words, t: int, gone: np.ndarray) -> str:
