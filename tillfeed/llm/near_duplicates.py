@@ -91,7 +91,7 @@ def signatures(docs: DataFrame, half_keys: int = HALF_KEYS, values: int = VALUES
 
 
 def table_keys(signed: DataFrame) -> DataFrame:
-    """``key``, ``id`` for every table in which a text may meet another one."""
+    """``key``, ``id`` for every table in which a text may meet another one, and its half keys' numbers ``i``, ``j``."""
     halves = signed.select("id", F.explode(F.expr(
         "concat(transform(left, (x, i) -> struct(i AS no, x AS half)),"
         " transform(right, (x, i) -> struct(-1 - i AS no, x AS half)))")).alias("h")).select("id", "h.no", "h.half")
@@ -100,7 +100,8 @@ def table_keys(signed: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.when(F.col("no") >= 0, F.struct("no", "half"))).alias("left"),
                  F.collect_list(F.when(F.col("no") < 0, F.struct("no", "half"))).alias("right")))
     return kept.select("id", F.explode(F.expr(
-        "flatten(transform(left, x -> transform(right, y -> xxhash64(x.no, x.half, y.no, y.half))))")).alias("key"))
+        "flatten(transform(left, x -> transform(right, y -> struct("
+        "xxhash64(x.no, x.half, y.no, y.half) AS key, x.no AS i, -1 - y.no AS j))))")).alias("t")).select("id", "t.*")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -159,17 +160,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = stored(docs.join(met, "id", "left_semi").dropDuplicates(["id"]), "minhash-texts")
     groups = components(_confirmed(stars, texts, percent))
 
-    placed = tables.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+    placed = tables.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
     mixed_keys = (placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                   .filter("low < high").select("key"))
     open_keys = stored(placed.join(mixed_keys, "key", "left_semi"), "minhash-open-tables")
-    shared = _shared_shingles(texts.join(open_keys.select("id").distinct(), "id", "left_semi"))
-    x, y = (open_keys.join(shared, "id").select("key", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "group", "n", "shared")))
-            for name in "ab")
+    shared = (_shared_shingles(texts.join(open_keys.select("id").distinct(), "id", "left_semi"))
+              .join(signed.select("id", "left", "right").dropDuplicates(["id"]), "id"))
+    x, y = (open_keys.join(shared, "id").select(F.col("key"), *(F.col(c).alias(f"{c}_{name}") for c in (
+        "id", "group", "i", "j", "n", "shared", "left", "right"))) for name in "ab")
+    # Two texts may meet in many tables; the pair counts only in that of their first equal half keys.
+    first = F.expr("array_position(zip_with(left_a, left_b, (p, q) -> p = q), true) = i_a + 1"
+                   " AND array_position(zip_with(right_a, right_b, (p, q) -> p = q), true) = j_a + 1")
     most = F.least("shared_a", "shared_b")
     possible = (F.col("group_a") < F.col("group_b")) & (100 * most >= percent * (F.col("n_a") + F.col("n_b") - most))
-    rest = (x.join(y, (x["key"] == y["key"]) & possible)
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a", "group_b").distinct()
+    rest = (x.join(y, (x["key"] == y["key"]) & possible & first)
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a", "group_b")
             .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")).unionByName(stars), ["a", "b"], "left_anti"))
     late = (_confirmed(rest.select("a", "b"), texts, percent)
             .join(rest, ["a", "b"]).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
