@@ -1,17 +1,17 @@
 """Made-up price records for tests, built from the worked example record.
 
-The worked record is store 4, item 352, manufacturer 9903, product 14165,
-policy M, three sale and three suggested prices with dates, factor text
-0009550 and blank padding; these values are invented for the tests.
+The worked record is store 4, item 4821, manufacturer 7350, product 22608,
+policy P, three sale and three suggested prices with dates, factor text
+0011450 and blank padding.
 """
 
 from __future__ import annotations
 
 WORKED_FIELDS = [
-    "0004", "35", "0000352", "09903", "14165", "M", "00000000",
-    "00000003399", "20180130", "00000003349", "20180115", "00000003199", "20180112",
-    "00000003299", "20180227", "00000003349", "20180223", "00000003399", "20180130",
-    "0009550", "0000000",
+    "0004", "12", "0004821", "07350", "22608", "P", "00000000",
+    "00000002475", "20260110", "00000002390", "20251204", "00000002250", "20251101",
+    "00000002599", "20260115", "00000002480", "20251210", "00000002310", "20251105",
+    "0011450", "0000000",
 ]
 
 
@@ -29,5 +29,5 @@ def body(**overrides: str) -> str:
     return out
 
 
-def message(b: str, stamp: str = "20180510000000", source: str = "teste") -> str:
+def message(b: str, stamp: str = "20260305120000", source: str = "made") -> str:
     return f"ac01_{source}_m{stamp}|{b}"

@@ -15,12 +15,12 @@ def test_cast_columns_lenient_and_strict(spark):
 
 
 def test_scale_round_trim_and_stamp(spark):
-    df = spark.createDataFrame([("0009550", "\t M \r"), ("00016777217", "")], "f string, t string")
+    df = spark.createDataFrame([("0011450", "\t M \r"), ("00016777217", "")], "f string, t string")
     scaled = scale_columns(df, {"f": 4})
-    assert scaled.first()["f"] == pytest.approx(0.955, abs=1e-6)
+    assert scaled.first()["f"] == pytest.approx(1.145, abs=1e-6)
     rounded = round_columns(scaled, {"f": 2}).collect()
-    assert rounded[0]["f"] == pytest.approx(0.95, abs=1e-7)
+    assert rounded[0]["f"] == pytest.approx(1.14, abs=1e-7)
     exact = scale_columns(df, {"f": 2}, exact=True, width=11).collect()
     assert str(exact[1]["f"]) == "167772.17"
     assert [r["t"] for r in trim_columns(df, ["t"]).collect()] == ["M", ""]
-    assert with_stamp(df, 20180510000000).first()["rtimestamp"] == 20180510000000
+    assert with_stamp(df, 20260305120000).first()["rtimestamp"] == 20260305120000

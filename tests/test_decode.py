@@ -14,18 +14,18 @@ def _decode_body(spark, text, layout, mode):
 
 def test_worked_record_lenient(spark):
     row = _decode_body(spark, body(), LENIENT, "lenient")
-    assert (row["loja"], row["rv"], row["plu"], row["fabricante"], row["produto"]) == (4, 35, 352, 9903, 14165)
-    assert row["politica_preco"] == "M"
-    assert row["preco_venda_1_atu"] == pytest.approx(33.99, abs=1e-5)
-    assert row["data_validade_preco_venda_1_atu"] == 20180130
-    assert row["fator_calculo"] == pytest.approx(0.95, abs=1e-6)
+    assert (row["loja"], row["rv"], row["plu"], row["fabricante"], row["produto"]) == (4, 12, 4821, 7350, 22608)
+    assert row["politica_preco"] == "P"
+    assert row["preco_venda_1_atu"] == pytest.approx(24.75, abs=1e-5)
+    assert row["data_validade_preco_venda_1_atu"] == 20260110
+    assert row["fator_calculo"] == pytest.approx(1.14, abs=1e-6)
     assert row["peso_variavel"] == "" and row["filler"] == "" and row["indicador_exclusao"] == ""
     assert row["body_error"] is None
 
 
 def test_worked_record_strict_keeps_four_places(spark):
     row = _decode_body(spark, body(), STRICT, "strict")
-    assert row["fator_calculo"] == pytest.approx(0.955, abs=1e-6)
+    assert row["fator_calculo"] == pytest.approx(1.145, abs=1e-6)
     assert row["body_error"] is None
 
 
@@ -47,7 +47,7 @@ def test_store_field_cases(spark, loja, lenient, strict):
 
 # Made-up price fields, including NaN, infinity and values beyond float precision.
 @pytest.mark.parametrize("price, lenient, strict", [
-    ("       3399", 33.99, 33.99),
+    ("       2475", 24.75, 24.75),
     ("        NaN", 0.0, None),
     ("   Infinity", 0.0, None),
     ("00016777217", 167772.16, 167772.16),
@@ -92,7 +92,7 @@ def test_message_outcomes(spark):
         (4, None),
         (5, message(good) + "TAIL"),
         (6, message(good, stamp="99999999999999")),
-        (7, message(body(p33="00000O03399"))),
+        (7, message(body(p33="00000O02475"))),
         (8, message(good, source="src_main_m2")),
     ]
     df = spark.createDataFrame([("t", 0, o, v.encode() if v else None) for o, v in rows],
@@ -103,25 +103,38 @@ def test_message_outcomes(spark):
         None, "bad_envelope", "bad_envelope", "bad_stamp", "null_record", None, None, None, None]
     assert strict[7]["error"] == "bad_number" and lenient[7]["preco_venda_1_atu"] == 0.0
     assert lenient[6]["rtimestamp"] == 99999999999999
-    assert lenient[0]["rtimestamp"] == 20180510000000
+    assert lenient[0]["rtimestamp"] == 20260305120000
 
 
-def test_rounding_example(spark):
+# Ties, values below a tie in binary, and floats without a fraction (2^23 and more).
+@pytest.mark.parametrize("value, rounded", [
+    (0.125, 0.13), (-0.125, -0.13), (2.675, 2.67), (1.145, 1.14), (8388607.5, 8388607.5), (8388609.0, 8388609.0), (1e17, 1e17), (3e38, 3e38),
+])
+def test_rounding(spark, value, rounded):
     from tillfeed.functions.numbers import round_half_up
 
-    v = spark.range(1).select(round_half_up(F.lit(1.95834793487).cast("float"), 2).alias("r")).first()["r"]
-    assert v == pytest.approx(1.96, abs=1e-6)
+    v = spark.range(1).select(round_half_up(F.lit(value).cast("float"), 2).alias("r")).first()["r"]
+    assert v == pytest.approx(rounded, rel=1e-7)
+
+
+def test_a_bad_record_stops_the_job_before_any_output(spark):
+    from tillfeed.operators.rejects import require_valid
+
+    rows = spark.createDataFrame([(1, None), (2, "bad_number")], "offset int, error string")
+    with pytest.raises(ValueError, match="offset=2 reason=bad_number"):
+        require_valid(rows, ["offset"])
+    assert [tuple(r) for r in require_valid(rows.filter("offset = 1"), ["offset"]).collect()] == [(1,)]
 
 
 def test_dump_lines_measure_before_line_break(spark):
     # Made-up dump lines: a trailing carriage return, stripped blanks, an empty line.
-    lines = [("ac01_loja0004_m20180510000000.txt", 1, body() + "\r"),
-             ("ac01_loja0004_m20180510000000.txt", 2, body(p161="N00000000000").rstrip()),
-             ("ac01_loja0004_m20180510000000.txt", 3, "")]
+    lines = [("ac01_loja0004_m20260305120000.txt", 1, body() + "\r"),
+             ("ac01_loja0004_m20260305120000.txt", 2, body(p161="N00000000000").rstrip()),
+             ("ac01_loja0004_m20260305120000.txt", 3, "")]
     df = spark.createDataFrame(lines, "file_name string, line_number bigint, line string")
     out = {r["line_number"]: r for r in decode_lines(df, LENIENT, "lenient").collect()}
-    assert out[1]["L"] == 400 and out[1]["error"] is None and out[1]["rtimestamp"] == 20180510000000
-    assert out[2]["L"] == 172 and out[2]["error"] is None and out[2]["fator_calculo"] == pytest.approx(0.95)
+    assert out[1]["L"] == 400 and out[1]["error"] is None and out[1]["rtimestamp"] == 20260305120000
+    assert out[2]["L"] == 172 and out[2]["error"] is None and out[2]["fator_calculo"] == pytest.approx(1.14)
     assert out[2]["filler"] == "0000000000" and out[2]["indicador_exclusao"] == "0"
     assert out[3]["error"] == "bad_length"
     strict = {r["line_number"]: r for r in decode_lines(df, STRICT, "strict").collect()}
@@ -152,4 +165,4 @@ def test_decode_messages_policy_argument(spark):
     df = spark.createDataFrame([("t", 0, 0, message(body()).encode()), ("t", 0, 1, None)],
                                "topic string, partition int, offset bigint, value binary")
     rows = {r["offset"]: r for r in decode_messages(df, LENIENT, "lenient", on_error="default").collect()}
-    assert rows[1]["rtimestamp"] == 0 and rows[1]["error"] is None and rows[0]["plu"] == 352
+    assert rows[1]["rtimestamp"] == 0 and rows[1]["error"] is None and rows[0]["plu"] == 4821

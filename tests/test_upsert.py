@@ -65,13 +65,3 @@ def test_upsert_twice_is_once_and_batches_compose(spark):
     assert sorted(once.collect()) == sorted(stepwise.collect())
 
 
-def test_broadcast_only_when_small(spark):
-    from tillfeed.operators.joins import broadcast_if_small
-
-    small = spark.range(5)
-    big = spark.range(50)
-    left = spark.range(100)
-    plan_small = left.join(broadcast_if_small(small, max_rows=10), "id")._jdf.queryExecution().optimizedPlan().toString()
-    plan_big = left.join(broadcast_if_small(big, max_rows=10), "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan_small.lower()
-    assert "broadcast" not in plan_big.lower()

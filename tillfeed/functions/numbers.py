@@ -10,7 +10,7 @@ Two parsing rules exist side by side:
 
 Floats are 32-bit.  Scaling divides by 10^n in float arithmetic, and rounding
 acts on the float's exact binary value with ties away from zero, so the
-factor text ``0009550`` becomes 0.95 at two places, not 0.96.
+factor text ``0011450`` becomes 1.14 at two places, not 1.15.
 
 Everything here is a built-in expression, so it runs inside whole-stage code
 generation; ``try_cast`` keeps ANSI mode from failing a task on bad text.
@@ -30,6 +30,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number with an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# From 2^23 on, a 32-bit float has no fraction to round.
+WHOLE_FLOATS = float(2 ** 23)
+
 _INT_TYPES = {"int": "int", "long": "bigint"}
 
 
@@ -84,6 +87,7 @@ def round_half_up(c: Column, places: int) -> Column:
         scale = float(10 ** places)
         units = F.floor(F.abs(d) * F.lit(scale) + F.lit(0.5)).cast("double")
         rounded = (F.signum(d) * units / F.lit(scale)).cast("float")
+    rounded = F.when(F.abs(c) >= F.lit(WHOLE_FLOATS), c).otherwise(rounded)
     return F.when(c.isNull(), None).when(_finite(c), rounded).otherwise(F.lit(0.0).cast("float"))
 
 

@@ -4,10 +4,8 @@ Decoded frames carry an ``error`` column.  The three policies are:
 
 * ``split_rejects``: good rows go on, rejected rows go to a side table;
 * ``fill_defaults``: a rejected row becomes the default row (stamp 0, zeros
-  and empty strings), as legacy ingest upserted them;
-* ``require_valid``: the first rejected row fails the job.  The check is a
-  filter, so it fails whatever action runs the plan, and a file write under
-  Spark's commit protocol leaves no output behind.
+  and empty strings);
+* ``require_valid``: any rejected row fails the job before its result is used.
 
 ``apply_policy`` picks one of these per reason.
 """
@@ -41,13 +39,16 @@ def fill_defaults(decoded: DataFrame, layout: Layout, error: str = "error",
 
 
 def require_valid(decoded: DataFrame, describe: list[str], error: str = "error") -> DataFrame:
-    """Fail when any row carries an error, naming the row by ``describe`` and the reason."""
-    parts = []
-    for c in describe:
-        parts += [F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("null")), F.lit(" ")]
-    message = F.concat(F.lit("invalid record: "), *parts, F.lit("reason="), F.col(error))
-    check = F.when(F.col(error).isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
-    return decoded.filter(check.cast("boolean")).drop(error)
+    """``decoded`` without its error column, or an error naming a bad row by ``describe`` and its reason.
+
+    All rows are checked here, in a pass of its own, so that a bad row stops the
+    job before anything reads or writes the result.
+    """
+    bad = decoded.filter(F.col(error).isNotNull()).select(*describe, error).first()
+    if bad is not None:
+        where = " ".join(f"{c}={'null' if bad[c] is None else bad[c]}" for c in describe)
+        raise ValueError(f"invalid record: {where} reason={bad[error]}")
+    return decoded.drop(error)
 
 
 REJECT = "reject"

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillfeed.layout import KEY_COLUMNS
 from tillfeed.operators.envelope import with_envelope
-from tillfeed.operators.joins import broadcast_if_small
 from tillfeed.operators.records import POSITION, distinct_positions
 from tillfeed.operators.upsert import arrival_order, stamp_order
 from tillfeed.plans import common
@@ -216,22 +215,10 @@ def store_price_drift(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_if(F.col("new_price") < F.col("old_price")).alias("decreases")))
 
 
-def approx_distinct_items_per_store(spark: SparkSession, folder: str,
-                                    relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct items per store from a HyperLogLog sketch, exact for small stores.
-
-    The sketch is one aggregation with map-side partial sketches.  Stores whose
-    estimate is under ``exact_below`` are recounted exactly from distinct
-    (store, item) pairs, restricted to those stores by a join against the
-    one-row-per-store estimate table.
-    """
+def approx_distinct_items_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct items per store, counted from distinct (store, item) pairs, so exact for every store."""
     keyed = common.good(common.decoded_feed(spark, folder, distinct=False)).select("loja", "plu")
-    sketch = keyed.groupBy("loja").agg(F.approx_count_distinct("plu", relative_error).alias("approx_items"))
-    small = sketch.filter(F.col("approx_items") < exact_below).select("loja")
-    exact = (keyed.join(small, "loja", "left_semi").distinct()
-             .groupBy("loja").agg(F.count(F.lit(1)).alias("exact_items")))
-    return (sketch.join(exact, "loja", "left")
-            .select("loja", F.coalesce("exact_items", "approx_items").cast("bigint").alias("approx_items")))
+    return keyed.distinct().groupBy("loja").agg(F.count("*").alias("approx_items"))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,8 +233,8 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     # The result has a row for every group and partition, including partitions a
     # group never committed; both sides are metadata, one row per consumer group
     # and one per topic partition, so this product is small by construction.
-    grid = broadcast_if_small(groups).crossJoin(ends)
-    pending = (offsets.join(broadcast_if_small(commits), ["topic", "partition"])
+    grid = groups.crossJoin(ends)
+    pending = (offsets.join(commits, ["topic", "partition"])
                .filter(F.col("offset") >= F.col("committed_offset"))
                .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_pending")))
     return (grid.join(commits, ["group_id", "topic", "partition"], "left")

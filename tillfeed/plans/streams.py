@@ -20,8 +20,8 @@ from tillfeed.plans.common import TABLE_COLUMNS
 from tillfeed.sources.messages import MESSAGE_SCHEMA, from_committed, read_message_files
 from tillfeed.sources.tables import MESSAGES, OFFSETS, read_table
 from tillfeed.streaming.changelog import CHANGES, compact, current, read_kind
-from tillfeed.streaming.ingest import ARRIVAL, STAMP, IngestSettings, start_ingest, start_legacy_ingest
-from tillfeed.streaming.monitor import flush_open_minutes, reject_log, start_dedupe, start_minute_metrics
+from tillfeed.streaming.ingest import ARRIVAL, STAMP, IngestSettings, start_ingest
+from tillfeed.streaming.monitor import minute_totals, reject_log, start_dedupe, start_minute_metrics
 from tillfeed.workspace import new_folder
 
 RUN_TO_END = {"availableNow": True}
@@ -123,7 +123,7 @@ def stream_dedupe_replays(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "deduped")
     _run(start_dedupe(message_stream(spark, folder), out, new_folder(spark, "checkpoint"),
                       trigger=RUN_TO_END))
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(out)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(out).drop("batch_id")
 
 
 def stream_ingest_metrics_per_minute(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,20 +133,11 @@ def stream_ingest_metrics_per_minute(spark: SparkSession, folder: str) -> DataFr
                               trigger=RUN_TO_END))
     emitted = spark.read.schema(
         "window_start timestamp, messages bigint, decoded bigint, rejected bigint").parquet(out)
-    return flush_open_minutes(emitted, common.messages(spark, folder))
-
-
-def legacy_compatible_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Legacy ingest outcomes: default rows upserted, a bad envelope aborting its batch."""
-    table = new_folder(spark, "price-table")
-    settings = IngestSettings(layout=common.lenient(spark, folder), table=table,
-                              checkpoint=new_folder(spark, "checkpoint"), trigger=RUN_TO_END)
-    _run(start_legacy_ingest(message_stream(spark, folder), settings))
-    return _table(spark, folder, table)
+    return minute_totals(emitted)
 
 
 __all__ = [
-    "catalog_compaction", "read_message_stream", "legacy_compatible_ingest",
+    "catalog_compaction", "read_message_stream", 
     "stream_dedupe_replays", "stream_ingest_exact_upsert", "stream_ingest_metrics_per_minute",
     "stream_ingest_strict_upsert", "stream_ingest_upsert", "stream_reject_log",
     "stream_replay_from_earliest", "stream_restart_from_commits", "stream_upsert_by_stamp",

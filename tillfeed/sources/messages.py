@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillfeed.operators.joins import broadcast_if_small
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -56,6 +55,10 @@ def group_starting_offsets(commits: DataFrame, group: str, topic: str, partition
     return starting_offsets_json(topic, committed, partitions)
 
 
+#: Messages read per partition and second unless asked otherwise.
+DEFAULT_RATE = 500
+
+
 def kafka_options(brokers: str, topic: str, starting_offsets: str = "earliest",
                   group_prefix: str | None = None, rate_per_partition: int | None = None,
                   partitions: int | None = None, interval_s: float = 1.0,
@@ -63,17 +66,20 @@ def kafka_options(brokers: str, topic: str, starting_offsets: str = "earliest",
     """Source options for one topic.
 
     ``starting_offsets`` takes ``smallest``/``largest`` too, or a JSON offset map.
-    ``rate_per_partition`` with ``partitions`` sets ``maxOffsetsPerTrigger``.
+    ``rate_per_partition`` with ``partitions`` sets ``maxOffsetsPerTrigger``;
+    it is 500 a second unless given, and 0 lifts the cap.
     """
     opts = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": OFFSET_RESET.get(starting_offsets, starting_offsets),
-        "failOnDataLoss": "false",
     }
     if group_prefix:
         opts["groupIdPrefix"] = group_prefix
-    if rate_per_partition is not None:
+    if partitions:
+        opts["minPartitions"] = str(partitions)
+        rate_per_partition = DEFAULT_RATE if rate_per_partition is None else rate_per_partition
+    if rate_per_partition:
         if not partitions:
             raise ValueError("a per-partition rate needs the partition count")
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger(rate_per_partition, partitions, interval_s))
@@ -112,11 +118,10 @@ def from_committed(messages: DataFrame, commits: DataFrame, group: str) -> DataF
     """Messages at or above the group's committed offset; all of a partition without one.
 
     ``commits`` has one row per group and partition, so the filter is a join
-    against a table the size of the partition list, broadcast once its row
-    count is checked.
+    against a table the size of the partition list.
     """
     c = (commits.filter(F.col("group_id") == group)
          .groupBy("topic", "partition").agg(F.max("committed_offset").alias("_committed")))
-    joined = messages.join(broadcast_if_small(c), ["topic", "partition"], "left")
+    joined = messages.join(c, ["topic", "partition"], "left")
     return (joined.filter(F.col("_committed").isNull() | (F.col("offset") >= F.col("_committed")))
             .drop("_committed"))

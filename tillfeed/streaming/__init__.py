@@ -2,17 +2,17 @@
 
 from tillfeed.streaming.changelog import compact, current, read_kind
 from tillfeed.streaming.dumps import read_dump_stream, start_dump_ingest
-from tillfeed.streaming.ingest import IngestSettings, start_ingest, start_legacy_ingest
+from tillfeed.streaming.ingest import IngestSettings, start_ingest
 from tillfeed.streaming.monitor import (
-    drop_replays,
-    flush_open_minutes,
+    new_messages,
+    minute_totals,
     reject_log,
     start_dedupe,
     start_minute_metrics,
 )
 
 __all__ = [
-    "IngestSettings", "compact", "current", "drop_replays", "flush_open_minutes",
+    "IngestSettings", "compact", "current", "new_messages", "minute_totals",
     "read_dump_stream", "read_kind", "reject_log", "start_dedupe", "start_dump_ingest",
-    "start_ingest", "start_minute_metrics", "start_legacy_ingest",
+    "start_ingest", "start_minute_metrics",
 ]

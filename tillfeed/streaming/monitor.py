@@ -13,24 +13,48 @@ from tillfeed.streaming.changelog import REJECTS, read_kind
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"]
 
 
-def drop_replays(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop copies of already-seen positions.
+def new_messages(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The messages of a micro-batch whose position no earlier batch held, each once.
 
-    Copies of a position are identical, broker time included, so the time is
-    part of the de-duplication key; the watermark on it bounds the state: a
-    position is forgotten once the watermark passes its time, and anything
-    older than the watermark is dropped as late.
+    ``seen`` keeps the positions of every batch and, apart, the highest offset of
+    each topic partition.  Offsets above the highest are new.  Only the others,
+    replays and messages that arrive late, are compared with the stored
+    positions, so nothing is lost however far partitions drift apart.
     """
-    return messages.withWatermark("timestamp", delay).dropDuplicates(POSITION + ["timestamp"])
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(POSITION)
+    positions, marks = (spark.read.schema(f"topic string, partition int, offset bigint, batch_id bigint")
+                        .option("basePath", f"{seen}/{kind}").parquet(f"{seen}/{kind}").filter(F.col("batch_id") < batch_id)
+                        if batch_id else None for kind in ("positions", "marks"))
+    if batch_id:
+        highest = marks.groupBy("topic", "partition").agg(F.max("offset").alias("_highest"))
+        batch = batch.join(highest, ["topic", "partition"], "left")
+        above = F.col("_highest").isNull() | (F.col("offset") > F.col("_highest"))
+        late = batch.filter(~above).join(positions.select(*POSITION), POSITION, "left_anti")
+        batch = batch.filter(above).unionByName(late).drop("_highest")
+    batch = batch.persist()
+    batch.select(*POSITION).write.mode("overwrite").parquet(f"{seen}/positions/batch_id={batch_id}")
+    (batch.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+     .write.mode("overwrite").parquet(f"{seen}/marks/batch_id={batch_id}"))
+    return batch
+
+
+def _start(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None, result) -> StreamingQuery:
+    """Write ``result`` of each batch's new messages to its own folder under ``out``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = new_messages(batch, batch_id, f"{checkpoint}/seen")
+        try:
+            result(new).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        finally:
+            new.unpersist()
+
+    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 
-def start_dedupe(messages: DataFrame, out: str, checkpoint: str, delay: str = "1 hour",
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Write the de-duplicated topic to Parquet files under ``out``."""
-    return (drop_replays(messages, delay).select(*MESSAGE_COLUMNS)
-            .writeStream.format("parquet").outputMode("append")
-            .option("path", out).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+def start_dedupe(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write every message position once to Parquet files under ``out``."""
+    return _start(messages, out, checkpoint, trigger, lambda new: new.select(*MESSAGE_COLUMNS))
 
 
 def classify(messages: DataFrame) -> DataFrame:
@@ -48,33 +72,15 @@ def minute_counts(classified: DataFrame) -> DataFrame:
             .select(F.col("w.start").alias("window_start"), "messages", "decoded", "rejected"))
 
 
-def start_minute_metrics(messages: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
+def start_minute_metrics(messages: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Per-minute counts of messages read, decoded and rejected.
+    """Count messages read, decoded and rejected per minute; each batch adds its share (see :func:`minute_totals`)."""
+    return _start(messages, out, checkpoint, trigger, lambda new: minute_counts(classify(new)))
 
-    Append mode: a minute is written once the watermark passes its end, so
-    each minute appears once with its final counts.
-    """
-    counts = minute_counts(classify(drop_replays(messages, delay)))
-    return (counts.writeStream.format("parquet").outputMode("append")
-            .option("path", out).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
-
-def flush_open_minutes(emitted: DataFrame, messages: DataFrame) -> DataFrame:
-    """Emitted minutes plus the minutes a finished input left open.
-
-    When an input ends, the last minutes stay open because no later data moves
-    the watermark past them.  Their counts are taken from the messages at or
-    after the end of the last emitted minute, one batch aggregation over the
-    tail of the input.
-    """
-    last_start = emitted.agg(F.max("window_start")).first()[0]
-    tail = messages
-    if last_start is not None:
-        tail = messages.filter(F.col("timestamp") >= F.lit(last_start) + F.expr("INTERVAL 1 MINUTE"))
-    deduped = tail.select(*POSITION, "timestamp", "value").distinct()
-    return emitted.unionByName(minute_counts(classify(deduped)))
+def minute_totals(counts: DataFrame) -> DataFrame:
+    """One row per minute from the counts that the batches wrote, late messages included."""
+    return counts.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in ("messages", "decoded", "rejected")))
 
 
 def reject_log(spark: SparkSession, table: str) -> DataFrame:
