@@ -15,8 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     label of that label, so chains shorten by half or more; it ends when no
     label changes.  Only the number of changes reaches the driver.
     """
-    both = stored(links.select(F.col("a").alias("id"), F.col("b").alias("other"))
-                  .unionByName(links.select(F.col("b").alias("id"), F.col("a").alias("other"))), "links")
+    links = stored(links.select("a", "b"), "links")
+    both = links.select(F.col("a").alias("id"), F.col("b").alias("other")).unionByName(
+        links.select(F.col("b").alias("id"), F.col("a").alias("other")))
     labels = stored(both.groupBy("id").agg(F.min("other").alias("other"))
                     .select("id", F.least("id", "other").alias("component")), "labels")
     while True:
