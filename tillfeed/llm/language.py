@@ -23,7 +23,7 @@ UNKNOWN = "und"
 BUCKET_BITS = 16
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 
 #: First and last code points of scripts; letters outside them form a script of their own.
 SCRIPTS = {
@@ -127,7 +127,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     scores = np.log((grams + 0.1) / (grams.sum(0) + 0.1 * len(grams)))
     allowed = scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(0), 1)
     barred = np.where(allowed | ~allowed.any(1, keepdims=True), 0.0, -1e6)
-    return Model(languages, scores.astype(np.float32), barred)
+    return Model(languages, scores.astype(np.float32), barred.astype(np.float32))
 
 
 def _viterbi(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:

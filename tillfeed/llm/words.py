@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _IS_WORD = np.ones(256, dtype=bool)
