@@ -176,6 +176,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = (x.join(y, (x["key"] == y["key"]) & possible & first)
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "group_a", "group_b")
             .join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")).unionByName(stars), ["a", "b"], "left_anti"))
+    rest = stored(rest, "minhash-late-pairs")
     late = (_confirmed(rest.select("a", "b"), texts, percent)
             .join(rest, ["a", "b"]).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
     merged = components(late).select(F.col("id").alias("component"), F.col("component").alias("merged"))
