@@ -40,6 +40,14 @@ def test_csv_export_format(spark, tmp_path):
     assert len(read_export_lines(spark, out).collect()) == 2
 
 
+def test_large_floats_are_written_with_the_fewest_digits(spark):
+    from tillfeed.operators.export import float_text
+
+    values = [511822112.0, 1e7, -99999999.0, 1e9, 3.4e38, 16777216.0, 44.0, 0.95, None]
+    rows = spark.createDataFrame([(v,) for v in values], "v float").select(float_text(F.col("v")).alias("t")).collect()
+    assert [r["t"] for r in rows] == [None if v is None else _jvm_float(v) for v in values]
+
+
 def _jvm_float(v) -> str:
     """A 32-bit float as the export prints it: shortest round-trip digits, at least
     one digit after the point, E notation from 10^7 or below 10^-3."""

@@ -13,6 +13,14 @@ def test_decode_runs_the_envelope_regex_once(spark, data_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_raw_messages_are_not_shuffled_to_remove_copies(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for job in (decoding.decode_lenient, decoding.decode_messages_job, decoding.reject_summary, decoding.cast_or_zero):
+        final = _plan(job(spark, folder))
+        shuffles = [line for line in final.split("\n") if "Exchange hashpartitioning" in line]
+        assert shuffles and not any("value#" in line or "body#" in line for line in shuffles)
+
+
 def test_current_table_limits_before_the_shuffle(spark, data_dir):
     df = common.current_table(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().optimizedPlan().toString()

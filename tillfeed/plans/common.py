@@ -34,9 +34,9 @@ def strict(spark: SparkSession, folder: str) -> Layout:
     return read_layout(spark, folder, STRICT)
 
 
-def positions(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
-    """Messages with one row per position (replayed copies once)."""
-    return distinct_positions(messages(spark, folder), (extra or []) + ["value"])
+def positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole messages with one row per position (replayed copies once)."""
+    return distinct_positions(messages(spark, folder), ["value"])
 
 
 def decoded_feed(spark: SparkSession, folder: str, mode: str = LENIENT, exact: bool = False,
@@ -44,13 +44,15 @@ def decoded_feed(spark: SparkSession, folder: str, mode: str = LENIENT, exact: b
                  layout: Layout | None = None) -> DataFrame:
     """Every message decoded, with position, broker time and ``error``.
 
-    ``distinct=False`` keeps replayed copies; jobs that keep one row per key
-    need no de-duplication, since copies are identical and tie.
+    Replayed copies are removed from the decoded rows, so the raw messages are
+    not shuffled.  ``distinct=False`` keeps them: jobs that keep one row per key
+    need no de-duplication, since copies are identical and tie, and jobs that
+    need few columns remove copies after selecting them.
     """
     keep = POSITION + ["timestamp"]
-    src = positions(spark, folder, ["timestamp"]) if distinct else messages(spark, folder)
     layout = layout or (lenient(spark, folder) if mode == LENIENT else strict(spark, folder))
-    return decode_messages(src, layout, mode, exact=exact, keep=keep, with_body=with_body)
+    decoded = decode_messages(messages(spark, folder), layout, mode, exact=exact, keep=keep, with_body=with_body)
+    return decoded.distinct() if distinct else decoded
 
 
 def good(decoded: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Decoding jobs over the message feed: one row per message position.
 
 Each job reads the feed folder's ``price_messages`` and ``record_layout``
-tables, counts replayed copies of a position once, and is a narrow projection
-after that de-duplication, so its cost is one scan and one hash shuffle.
+tables and counts replayed copies of a position once.  Copies are removed after
+decoding, so the raw messages do not cross the network: only jobs that return
+the message text itself shuffle it.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ TEXT_COLUMNS = ["politica_preco", "peso_variavel", "filler", "indicador_exclusao
 
 
 def _bodies(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct positions whose value matches the envelope, with the body."""
-    env = with_envelope(common.positions(spark, folder), value="value")
+    """Messages whose value matches the envelope, with the body; replayed copies are kept."""
+    env = with_envelope(common.messages(spark, folder), value="value")
     return env.filter(F.col("matched")).select(*POSITION, "body")
 
 
@@ -60,7 +61,7 @@ def fixed_width_split(spark: SparkSession, folder: str) -> DataFrame:
     """The 24 raw fields of each matching body, untrimmed."""
     layout = common.lenient(spark, folder)
     return _bodies(spark, folder).select(
-        *POSITION, *[_raw(layout, f.name).alias(f.name) for f in layout.fields])
+        *POSITION, *[_raw(layout, f.name).alias(f.name) for f in layout.fields]).distinct()
 
 
 def cast_or_zero(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,7 @@ def cast_or_zero(spark: SparkSession, folder: str) -> DataFrame:
         value = (lenient_float(raw, 0, None) if f.data_type == "float"
                  else lenient_number(raw, f.data_type))
         cols.append(value.alias(name))
-    return _bodies(spark, folder).select(*POSITION, *cols)
+    return _bodies(spark, folder).select(*POSITION, *cols).distinct()
 
 
 def cast_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +86,7 @@ def cast_strict(spark: SparkSession, folder: str) -> DataFrame:
         text = jvm_trim(_raw(layout, name))
         value = parse_float(text) if f.data_type == "float" else parse_integer(text, f.data_type)
         cols.append(value.alias(name))
-    typed = _bodies(spark, folder).select(*POSITION, *cols)
+    typed = _bodies(spark, folder).select(*POSITION, *cols).distinct()
     error = F.lit(None).cast("string")
     for name in reversed(CAST_COLUMNS):
         error = F.when(F.col(name).isNull(), F.lit(name)).otherwise(error)
@@ -101,7 +102,7 @@ def implied_decimals(spark: SparkSession, folder: str) -> DataFrame:
         raw = _raw(layout, name)
         cols.append(lenient_float(raw, f.implied_decimals, None).alias(name))
         cols.append(exact_decimal(raw, f.width, f.implied_decimals).alias(f"{name}_exact"))
-    return _bodies(spark, folder).select(*POSITION, *cols)
+    return _bodies(spark, folder).select(*POSITION, *cols).distinct()
 
 
 def round_half_up_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,32 +114,32 @@ def round_half_up_job(spark: SparkSession, folder: str) -> DataFrame:
     k = lenient_float(_raw(layout, factor.name), factor.implied_decimals, None)
     return _bodies(spark, folder).select(
         *POSITION, round_half_up(p, 2).alias("preco_2"), round_half_up(k, 2).alias("fator_2"),
-        round_half_up(k, 4).alias("fator_4"))
+        round_half_up(k, 4).alias("fator_4")).distinct()
 
 
 def trim_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text fields without edge characters U+0000..U+0020."""
     layout = common.lenient(spark, folder)
     return _bodies(spark, folder).select(
-        *POSITION, *[jvm_trim(_raw(layout, n)).alias(n) for n in TEXT_COLUMNS])
+        *POSITION, *[jvm_trim(_raw(layout, n)).alias(n) for n in TEXT_COLUMNS]).distinct()
 
 
 def decode_lenient(spark: SparkSession, folder: str) -> DataFrame:
     """Every matching body decoded leniently (stamp unchecked)."""
     layout = common.lenient(spark, folder)
-    return decoded_bodies(common.positions(spark, folder), layout, LENIENT).drop("error")
+    return decoded_bodies(common.messages(spark, folder), layout, LENIENT).drop("error").distinct()
 
 
 def decode_by_layout(spark: SparkSession, folder: str, layout_name: str = LENIENT) -> DataFrame:
     """Lenient decoding driven only by the rows of the layout table."""
     layout = read_layout(spark, folder, layout_name)
-    return decoded_bodies(common.positions(spark, folder), layout, LENIENT).drop("error")
+    return decoded_bodies(common.messages(spark, folder), layout, LENIENT).drop("error").distinct()
 
 
 def decode_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Every matching body decoded strictly, with ``bad_number`` where a number fails."""
     layout = common.strict(spark, folder)
-    return decoded_bodies(common.positions(spark, folder), layout, STRICT)
+    return decoded_bodies(common.messages(spark, folder), layout, STRICT).distinct()
 
 
 def decode_messages_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,18 +162,18 @@ def default_row(spark: SparkSession, folder: str) -> DataFrame:
 def reject_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """Why each message is rejected under the lenient and the strict decoder (null: decodes)."""
     strict = common.strict(spark, folder)
-    env = with_envelope(common.positions(spark, folder), value="value")
+    env = with_envelope(common.messages(spark, folder), value="value")
     env = env.withColumn("rtimestamp", stamp_value(F.col("stamp")))
     env = env.withColumn("error_lenient", envelope_error(F.col("text"), F.col("matched"), F.col("rtimestamp")))
     dec = decode(env, strict, STRICT, body="body", length=BODY_LENGTH, error="_strict_body")
     return dec.select(*POSITION, "error_lenient",
-                      F.coalesce(F.col("error_lenient"), F.col("_strict_body")).alias("error_strict"))
+                      F.coalesce(F.col("error_lenient"), F.col("_strict_body")).alias("error_strict")).distinct()
 
 
 def strict_require_valid(spark: SparkSession, folder: str) -> DataFrame:
     """Strict records, or a failed job naming a bad message and its reason."""
     layout = common.strict(spark, folder)
-    decoded = decode_messages(common.positions(spark, folder), layout, STRICT, keep=POSITION)
+    decoded = decode_messages(common.messages(spark, folder), layout, STRICT, keep=POSITION).distinct()
     return require_valid(decoded, ["topic", "partition", "offset"])
 
 
@@ -194,7 +195,7 @@ def lenient_strict_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """
     lenient = common.lenient(spark, folder)
     strict = common.strict(spark, folder)
-    env = with_envelope(common.positions(spark, folder), value="value")
+    env = with_envelope(common.messages(spark, folder), value="value")
     bodies = env.filter(F.col("matched") & stamp_value(F.col("stamp")).isNotNull()).select(*POSITION, "body")
     by_lenient = decode(bodies, lenient, LENIENT, body="body", length=BODY_LENGTH, error="_lenient_error")
     by_lenient = by_lenient.select(*POSITION, "body", *[F.col(n).alias(f"l_{n}") for n in lenient.names])
@@ -202,7 +203,7 @@ def lenient_strict_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     names = [n for n in lenient.names if n in set(strict.names)]
     differs = F.array(*[F.when(~F.col(f"l_{n}").eqNullSafe(F.col(n)), F.lit(n)) for n in names])
     return (both.filter(F.col("_strict_error").isNull())
-            .select(*POSITION, F.explode(F.array_compact(differs)).alias("column_name")))
+            .select(*POSITION, F.explode(F.array_compact(differs)).alias("column_name")).distinct())
 
 
 def field_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +214,7 @@ def field_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """
     layout = common.lenient(spark, folder)
     numeric = layout.numeric_fields
-    raws = _bodies(spark, folder).select(
+    raws = _bodies(spark, folder).distinct().select(
         *[cut(F.col("body"), f, BODY_LENGTH).alias(f"r_{f.name}") for f in numeric])
     parsed = raws.select(*[c for f in numeric for c in (
         F.col(f"r_{f.name}").rlike(r"^ +\z").alias(f"b_{f.name}"),
@@ -241,8 +242,7 @@ def field_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 def float_precision_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded prices whose 32-bit float value loses cents against the exact value."""
     layout = common.lenient(spark, folder)
-    src = common.positions(spark, folder)
-    env = with_envelope(src, value="value")
+    env = with_envelope(common.messages(spark, folder), value="value")
     env = env.filter(F.col("matched") & stamp_value(F.col("stamp")).isNotNull())
     rows = []
     for f in layout.fields:
@@ -255,7 +255,7 @@ def float_precision_audit(spark: SparkSession, folder: str) -> DataFrame:
             exact_decimal(raw, f.width, f.implied_decimals).alias("exact_value")))
     per_price = env.select(*POSITION, F.explode(F.array(*rows)).alias("p")).select(*POSITION, "p.*")
     rounded = F.round(F.col("float_value").cast("double"), 2).cast("decimal(20,2)")
-    return per_price.filter(F.col("exact_value").isNotNull() & (rounded != F.col("exact_value")))
+    return per_price.filter(F.col("exact_value").isNotNull() & (rounded != F.col("exact_value"))).distinct()
 
 
 __all__ = [
@@ -271,7 +271,7 @@ def strict_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Strict records; failures go to a quarantine table with their reason.
 
     Writes ``quarantine`` (position, value text, reason) and ``records`` as
-    Parquet, and the good records as one ';' CSV file with a header.
+    Parquet, and the good records as ';' CSV with a header, one part per partition.
     """
     layout = common.strict(spark, folder)
     decoded = decode_messages(common.positions(spark, folder), layout, STRICT,
@@ -286,5 +286,5 @@ def strict_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     finally:
         decoded.unpersist()
     records = spark.read.parquet(f"{out}/records")
-    export_csv(records, out, "records")
+    export_csv(records, out, "records", single_file=False)
     return records

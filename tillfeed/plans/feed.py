@@ -143,7 +143,7 @@ def _days_in_month(year: F.Column, month: F.Column) -> F.Column:
 
 def stamp_validity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages whose stamp is not a real yyyyMMddHHmmss date and time."""
-    keyed = common.good(common.decoded_feed(spark, folder)).select(*POSITION, "rtimestamp")
+    keyed = common.good(common.decoded_feed(spark, folder, distinct=False)).select(*POSITION, "rtimestamp").distinct()
     t = F.col("rtimestamp")
     year = F.floor(t / 10 ** 10)
     month = F.floor(t / 10 ** 8) % 100
@@ -160,8 +160,9 @@ def stamp_validity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per envelope source and stamp day (first 8 stamp characters)."""
-    env = with_envelope(common.positions(spark, folder), value="value").filter(F.col("matched"))
-    return (env.groupBy("source", F.substring("stamp", 1, 8).alias("stamp_day"))
+    env = with_envelope(common.messages(spark, folder), value="value").filter(F.col("matched"))
+    days = env.select(*POSITION, "source", F.substring("stamp", 1, 8).alias("stamp_day")).distinct()
+    return (days.groupBy("source", "stamp_day")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
@@ -246,7 +247,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_rate_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: distinct messages, decoded ones, and rejects by reason."""
-    decoded = common.decoded_feed(spark, folder).select("topic", "partition", "error")
+    decoded = common.decoded_feed(spark, folder, distinct=False).select(*POSITION, "error").distinct()
     return decoded.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("error").isNull()).alias("decoded"),

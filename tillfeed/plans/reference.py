@@ -12,6 +12,14 @@ from pathlib import Path
 
 HERE = Path(__file__).parent / "sql"
 
+#: Jobs that must return the same rows as another one, by the name of that one.
+SAME_ROWS = {
+    "catalog_compaction": "stream_ingest_upsert",
+    "stream_replay_from_earliest": "stream_ingest_upsert",
+    "decode_by_layout": "decode_lenient",
+}
+
 
 def by_job() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    own = {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    return own | {job: own[other] for job, other in SAME_ROWS.items()}
