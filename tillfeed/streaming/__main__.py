@@ -1,8 +1,9 @@
 """Run the ingest stream from a topic into a keyed table, until it is stopped.
 
-    spark-submit --packages <Spark's Kafka connector> -m tillfeed.streaming \\
-        broker:9092 retail.price_records /data/prices /tables/prices /checkpoints/prices --partitions 8
+    python -m tillfeed.streaming broker:9092 retail.price_records /data/prices \\
+        /tables/prices /checkpoints/prices --partitions 8
 
+Spark's Kafka connector must be among the session's packages (``spark.jars.packages``).
 Every second, at most 500 messages per partition and second are decoded and
 written as change batches of the table, with rejects and commits beside them.
 """
