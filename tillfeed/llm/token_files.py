@@ -11,6 +11,7 @@ their lengths, so the documents can be read back.
 
 from __future__ import annotations
 
+import functools
 import os
 import posixpath
 import uuid
@@ -48,12 +49,14 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         for begin in range(0, len(words), ENCODED_AT_ONCE):
-            part = [w.decode() for w in words[begin:begin + ENCODED_AT_ONCE]]
-            encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            part = words[begin:begin + ENCODED_AT_ONCE]
+            texts = [w.decode() for w in part]
+            encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
             starts = np.array([start for start, _ in encoded.offsets], dtype=np.int64)
-            next_word = np.cumsum([len(w) + 1 for w in part])
-            ids = np.split(np.array(encoded.ids, self.dtype), np.searchsorted(starts, next_word[:-1]))
-            self.known.update(zip(words[begin:], (x.tobytes() for x in ids)))
+            first = np.cumsum([0] + [len(w) + 1 for w in texts])
+            ids = np.array(encoded.ids, self.dtype).tobytes()
+            cuts = (np.searchsorted(starts, first) * self.dtype.itemsize).tolist()
+            self.known.update((w, ids[a:b]) for w, a, b in zip(part, cuts, cuts[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of type ``dtype``."""
@@ -68,6 +71,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@functools.cache
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so each keeps the words that earlier ones learned."""
+    return WordEncoder(tokenizer_json)
+
+
 def _file_batches(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, end_id: int,
                   length: int) -> Iterator[pa.RecordBatch]:
     """Record batches of at most ``BATCH`` sequences; only the last sequence is padded."""
@@ -124,7 +133,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
         store, path = fs.FileSystem.from_uri(folder)
-        encoder = WordEncoder(tokenizer_json)
+        encoder = word_encoder(tokenizer_json)
         name = posixpath.join(path, f"tokens-{number:06d}.arrow")
         draft = f"{name}.{uuid.uuid4().hex}"
         store.create_dir(path, recursive=True)
