@@ -27,8 +27,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    """Keep one document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
+
+    At exactly 0.8, sixteen half keys miss a link with a probability of 0.0004.
+    """
+    groups = near_duplicates(docs, percent=80, half_keys=16)
+    return docs.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
