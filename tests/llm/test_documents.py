@@ -113,6 +113,16 @@ def test_mix_meets_its_targets(spark):
     assert mix.filter("sampled AND n_tokens = 0").isEmpty()
 
 
+def test_tiny_source_is_kept_whole_and_lowers_no_other_rate(spark):
+    sizes = {"large": 10**9, "medium": 10**8, "tiny": 100}
+    docs = spark.createDataFrame([(k, s, n // 10) for k, (s, n) in enumerate(list(sizes.items()) * 10)],
+                                 "doc_id long, source string, n_tokens long")
+    mix = mixing.sample_mix(docs, {"source": 0.7}, budget=0.6)
+    rate = {r.source: r.probability for r in mix.select("source", "probability").distinct().collect()}
+    assert rate["tiny"] == rate["medium"] == 1
+    assert rate["large"] == pytest.approx((0.6 * sum(sizes.values()) - 10**8 - 100) / 10**9)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates(none).isEmpty() and remove_passages(none).isEmpty() and simhash.fingerprints(none).isEmpty()

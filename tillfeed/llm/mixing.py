@@ -2,8 +2,10 @@
 
 Tokens are first summed for every combination of the given attributes (say
 source, language and topic).  Raking then scales these cells to the target share
-of each attribute in turn until all targets hold together.  A document's
-probability of being sampled follows from the weight of its cell.
+of each attribute in turn until all targets hold together.  The weights are then
+scaled to a budget of tokens.  Cells too small for their weight are kept whole, and
+the others are raked again to what is left of the targets, so a tiny source or
+language never lowers the rate of the rest.
 """
 
 from __future__ import annotations
@@ -17,8 +19,12 @@ from tillfeed.llm.storage import stored
 
 #: Attributes to mix by, and how far each moves from today's shares (1) towards equal ones (0).
 POWERS = {"source": 0.7, "lang": 0.7, "topic": 1.0}
+#: Share of all tokens that a sample has in expectation.
+BUDGET = 0.6
 TOLERANCE = 0.001
 MOST_ROUNDS = 50
+#: How often the cells that are not kept whole are raked again.
+MOST_REFITS = 5
 MISSING = "(none)"
 
 
@@ -69,12 +75,57 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return fitted.drop("off")
 
 
+def _scale(cells: DataFrame, tokens: float) -> float:
+    """The factor for ``weight`` at which ``tokens`` are expected of ``cells``, with no probability above 1."""
+    scale = 0.0
+    while True:
+        whole = F.col("weight") * F.lit(scale) >= 1
+        held, rest = cells.agg(F.sum(F.when(whole, F.col("tokens")).otherwise(0)),
+                               F.sum(F.when(whole, 0.0).otherwise(F.col("tokens") * F.col("weight")))).first()
+        if not rest or (tokens - held) / rest <= scale * (1 + 1e-9):
+            return scale
+        scale = (tokens - held) / rest
+
+
+def _left_over(target: DataFrame, name: str, whole: DataFrame, cells: DataFrame, tokens: float) -> DataFrame:
+    """Target shares for ``cells`` beside those kept ``whole``; each value keeps a quarter of its target at least."""
+    held = whole.groupBy(name).agg(F.sum("tokens").alias("held"))
+    wanted = F.col("target") * F.lit(tokens)
+    left = (target.join(cells.select(name).distinct(), name, "left_semi").join(held, name, "left")
+            .select(name, F.greatest(wanted - F.coalesce("held", F.lit(0)), wanted / 4).alias("target")))
+    return left.withColumn("target", F.col("target") / F.lit(left.agg(F.sum("target")).first()[0]))
+
+
+def probabilities(cells: DataFrame, targets: dict[str, DataFrame], budget: float = BUDGET) -> DataFrame:
+    """``cells`` with the ``probability`` that gives ``budget`` of all tokens and meets the targets.
+
+    Where a value has too few tokens for its target, it is kept whole, and the
+    others share what it leaves in proportion to their targets.
+    """
+    tokens = budget * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    targets = {name: stored(table, f"shares-{name}") for name, table in targets.items()}
+    whole, held, rest, shares = cells.limit(0).withColumn("probability", F.lit(1.0)), 0, cells, targets
+    for _ in range(MOST_REFITS):
+        raked = rake(rest, shares)
+        chance = F.least(F.col("weight") * F.lit(_scale(raked, tokens - held)), F.lit(1.0))
+        drawn = stored(raked.select(*cells.columns, chance.alias("probability")), "drawn-cells")
+        full, rest = drawn.filter("probability = 1"), drawn.filter("probability < 1")
+        more = full.agg(F.sum("tokens")).first()[0]
+        whole = whole.unionByName(full)
+        if more is None or rest.isEmpty():
+            break
+        held += more
+        shares = {name: _left_over(table, name, whole, rest, tokens) for name, table in targets.items()}
+        rest = rest.drop("probability")
+    return whole.unionByName(drawn.filter("probability < 1"))
+
+
 def sample_mix(docs: DataFrame, powers: Mapping[str, float] = POWERS, id_col: str = "doc_id",
-               tokens_col: str = "n_tokens", seed: int = 0) -> DataFrame:
+               tokens_col: str = "n_tokens", seed: int = 0, budget: float = BUDGET) -> DataFrame:
     """``docs`` with ``weight``, ``probability`` and ``sampled``, mixed to tempered shares of each attribute.
 
-    Probabilities are the weights divided by the largest one: the largest sample
-    that meets the targets in expectation without repeating a document.  Whether
+    The sample has ``budget`` (a share) of all tokens in expectation and repeats
+    no document.  ``weight`` is the probability relative to that share.  Whether
     a document is sampled depends on its id and ``seed`` alone, so reruns agree.
     Missing attributes count as a value of their own.  Documents without tokens
     add nothing to the mix and are never sampled.
@@ -82,11 +133,12 @@ def sample_mix(docs: DataFrame, powers: Mapping[str, float] = POWERS, id_col: st
     keys = {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit(MISSING)) for name in powers}
     rows = docs.withColumns(keys)
     cells = stored(rows.groupBy(*keys).agg(F.sum(tokens_col).alias("tokens")).filter("tokens > 0"), "mix-cells")
-    fitted = rake(cells, {name: tempered(cells, name, powers[name[1:]]) for name in keys})
-    largest = fitted.agg(F.max("weight")).first()[0]
+    drawn = probabilities(cells, {name: tempered(cells, name, powers[name[1:]]) for name in keys}, budget)
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    weight = F.when(F.col(tokens_col) > 0, F.col("weight")).otherwise(0.0)
-    return (rows.drop("weight", "probability", "sampled").join(fitted.drop("tokens"), list(keys), "left")
-            .withColumn("weight", F.coalesce(weight, F.lit(0.0)))
-            .withColumn("probability", F.col("weight") / F.lit(largest or 1.0))
-            .withColumn("sampled", chance < F.col("probability")).drop(*keys))
+    probability = F.when(F.col(tokens_col) > 0, F.col("probability")).otherwise(0.0)
+    return (rows.drop("weight", "probability", "sampled").join(drawn.drop("tokens"), list(keys), "left")
+            .withColumn("probability", F.coalesce(probability, F.lit(0.0)))
+            .withColumn("weight", F.col("probability") / F.lit(budget))
+            .withColumn("sampled", chance < F.col("probability"))
+            .select(*(c for c in docs.columns if c not in ("weight", "probability", "sampled")),
+                    "weight", "probability", "sampled"))
