@@ -69,6 +69,14 @@ def test_repeated_passages(docs):
     assert rows[0].asDict().keys() == {*docs.columns, "n_words", "n_removed", "kept_text"}
 
 
+def test_removal_keeps_unicode_white_space_of_words(spark):
+    passage = " ".join(f"w{k}" for k in range(20))
+    ends = ["last\u3000", "last \u00a0", "last\u0085", "last\x1c", "last"]
+    rows = [(0, passage)] + [(k, f"{end} \t\r\n\x0b\x0c{passage}") for k, end in enumerate(ends, 1)]
+    cut = remove_passages(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id > 0")
+    assert [r.kept_text for r in cut.orderBy("doc_id").collect()] == ends
+
+
 def test_fingerprints_and_search(docs):
     prints = simhash.fingerprints(docs).cache()
     found = {r.doc_id: r.fingerprint for r in prints.collect()}

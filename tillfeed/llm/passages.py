@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tillfeed.llm.words import Words, grams, mixed, slices, words
 
 WINDOW = 20
+#: The white space between words; any other belongs to them.
+SEPARATORS = " \t\n\r\x0b\x0c"
 NONE = np.uint64(2**64 - 1)
 
 
@@ -185,4 +187,4 @@ def _without(found: Words, t: int, gone: np.ndarray) -> str:
     begin, end = found.offsets[t], found.offsets[t + 1]
     starts = found.starts[found.first[t]:found.first[t + 1]]
     keep = np.concatenate([[True], ~gone])
-    return found.data[begin:end][np.repeat(keep, np.diff([begin, *starts, end]))].tobytes().decode().rstrip()
+    return found.data[begin:end][np.repeat(keep, np.diff([begin, *starts, end]))].tobytes().decode().rstrip(SEPARATORS)
