@@ -26,11 +26,23 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return found.filter(F.col("lang") != language.UNKNOWN).select(COLUMNS)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with the longest text of each ``doc_id``; documents without an id go, as later stages need one."""
+    docs = docs.filter("doc_id IS NOT NULL")
+    if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs
+    row = F.max(F.struct(F.length("text").alias("length"), "text", "lang", "source", "n_chars")).alias("row")
+    return stored(docs.groupBy("doc_id").agg(row).select("doc_id", "row.*").select(COLUMNS), "documents-by-id")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
 
     At exactly 0.8, sixteen half keys miss a link with a probability of 0.0004.
+    Of rows repeated with one ``doc_id``, only that with the longest text takes
+    part; documents without a ``doc_id`` go.
     """
+    docs = one_row_per_id(docs)
     groups = near_duplicates(docs, percent=80, half_keys=16)
     return docs.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
 

@@ -17,3 +17,9 @@ def test_near_duplicates_from_four_fifths_on(spark):
     texts += [(10 + t, " ".join(w[:-7] + [f"new{k}" for k in range(7)])) for t, w in enumerate(words) if t >= 4]
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "")
     assert sorted(r.doc_id for r in kept.collect()) == [*range(8), 14, 15, 16, 17]
+
+
+def test_one_row_for_each_id_and_none_without(spark):
+    texts = [(1, "a short text"), (1, "another text, which is longer"), (1, None), (2, "same"), (2, "same"), (None, "no id")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "another text, which is longer"), (2, "same")]
