@@ -56,23 +56,23 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     total = cells.agg(F.sum("tokens")).first()[0]
     if total is None:
         return cells.withColumn("weight", F.lit(1.0))
-    targets = {name: stored(table, f"targets-{name}") for name, table in targets.items()}
-    fitted = cells.withColumn("weight", F.lit(1.0))
+    # The targets stand beside the cells and every step is written, so that no plan grows with the number of steps.
+    fitted = cells.withColumns({"weight": F.lit(1.0), "off": F.lit(0.0)})
+    for k, (name, table) in enumerate(targets.items()):
+        fitted = (fitted.join(table.select(name, F.col("target").alias(f"target_{k}")), name, "left")
+                  .fillna(0.0, [f"target_{k}"]))
+    fitted = stored(fitted, "raked-cells")
     for _ in range(most_rounds):
         fitted = fitted.withColumn("off", F.lit(0.0))
-        for name, table in targets.items():
+        for k, name in enumerate(targets):
             share = fitted.groupBy(name).agg((F.sum(F.col("tokens") * F.col("weight")) / F.lit(total)).alias("share"))
-            factor = share.join(table, name, "left").select(
-                name, F.coalesce(F.try_divide("target", "share"), F.lit(0.0)).alias("factor"))
-            fitted = (fitted.join(factor, name)
-                      .withColumns({"weight": F.col("weight") * F.col("factor"),
-                                    "off": F.when(F.col("factor") > 0, F.greatest("off", F.abs(F.col("factor") - 1)))
-                                    .otherwise(F.col("off"))})
-                      .drop("factor"))
-        fitted = stored(fitted, "raked-cells")
+            factor = F.coalesce(F.try_divide(f"target_{k}", "share"), F.lit(0.0))
+            off = F.when(factor > 0, F.greatest("off", F.abs(factor - 1))).otherwise(F.col("off"))
+            fitted = stored(fitted.join(share, name).withColumns({"weight": F.col("weight") * factor, "off": off})
+                            .drop("share"), "raked-cells")
         if fitted.agg(F.max("off")).first()[0] <= tolerance:
             break
-    return fitted.drop("off")
+    return fitted.select(*cells.columns, "weight")
 
 
 def _scale(cells: DataFrame, tokens: float) -> float:
@@ -103,7 +103,6 @@ def probabilities(cells: DataFrame, targets: dict[str, DataFrame], budget: float
     others share what it leaves in proportion to their targets.
     """
     tokens = budget * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    targets = {name: stored(table, f"shares-{name}") for name, table in targets.items()}
     whole, held, rest, shares = cells.limit(0).withColumn("probability", F.lit(1.0)), 0, cells, targets
     for _ in range(MOST_REFITS):
         raked = rake(rest, shares)
