@@ -12,7 +12,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfeed.llm import byte_bpe, html_text, language, mixing, near_duplicates, passages, token_files, vector_search
+from tillfeed.llm import (
+    byte_bpe, clusters, html_text, importance, language, mixing, near_duplicates, passages, repeated_bytes, token_files,
+    vector_search,
+)
 from tillfeed.sources import read_table
 from tillfeed.workspace import new_folder
 
@@ -97,3 +100,21 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document an earlier one holds in strings of 50, and a digest of the others."""
+    cut = repeated_bytes.remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", sha256("kept").alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, its distance to the centroid, and a digest of that centroid."""
+    found = clusters.cluster(read_table(spark, folder, "embeddings"))
+    digest = sha256(F.array_join(F.col("centroid").cast("array<string>"), ","))
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn to resemble the benchmark's texts, among all of them."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("n_words")

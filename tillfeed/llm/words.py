@@ -19,8 +19,8 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 _SAME = np.arange(256, dtype=np.uint8)
-_LOWER = _SAME.copy()
-_LOWER[ord("A"):ord("Z") + 1] += 32
+LOWER = _SAME.copy()
+LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 class Words(NamedTuple):
@@ -62,10 +62,13 @@ def _buffers(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], data[offsets[0]:offsets[-1]]
 
 
-def words(texts: pa.LargeStringArray, lower: bool = False) -> Words:
-    """Hash every word of ``texts`` (null texts have none); ``lower`` folds A-Z first."""
+def words(texts: pa.LargeStringArray, lower: bool = False, inside_words: np.ndarray = _IS_WORD) -> Words:
+    """Hash every word of ``texts`` (null texts have none); ``lower`` folds A-Z first.
+
+    ``inside_words`` tells for each of the 256 byte values whether words hold it.
+    """
     offsets, data = _buffers(texts)
-    inside = _IS_WORD[data]
+    inside = inside_words[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     at = offsets[:-1][np.diff(offsets) > 0]
@@ -77,7 +80,7 @@ def words(texts: pa.LargeStringArray, lower: bool = False) -> Words:
     number = np.cumsum(begins) - 1
     place = np.arange(len(data)) - starts[np.maximum(number, 0)]
     powers = np.cumprod(np.full(int(place[inside].max()) + 1, ODD))
-    letters = (_LOWER if lower else _SAME)[data].astype(np.uint64) + np.uint64(1)
+    letters = (LOWER if lower else _SAME)[data].astype(np.uint64) + np.uint64(1)
     letters[inside] *= powers[place[inside]]
     letters[~inside] = 0
     return Words(mixed(np.add.reduceat(letters, starts)), starts, first, data, offsets)
