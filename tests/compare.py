@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import numpy as np
 
-TABLES = ["price_messages", "price_lines", "price_catalog", "consumer_offsets", "record_layout"]
+TABLES = ["price_messages", "price_lines", "price_catalog", "price_catalog_later", "consumer_offsets", "record_layout"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -62,6 +62,12 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str], order: list[s
             .select(*cols))
 
 
+#: Columns that rank changes of a stored table, most important first, with their types.
+#: Of records with one stamp, messages rank above lines of dump files, which have no arrival.
+ARRIVAL_TYPES = {"timestamp": "timestamp", "partition": "int", "offset": "bigint"}
+STAMP_TYPES = {"rtimestamp": "bigint", **ARRIVAL_TYPES, "file_name": "string", "line_number": "bigint"}
+
+
 def arrival_order() -> list[str]:
     """Order of messages by arrival: broker time, partition, offset."""
     return ["timestamp", "partition", "offset"]

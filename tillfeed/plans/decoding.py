@@ -25,6 +25,7 @@ from tillfeed.layout import Layout
 from tillfeed.operators.decode import LENIENT, STRICT, cut, decode
 from tillfeed.operators.envelope import BODY_LENGTH, envelope_error, stamp_value, with_envelope
 from tillfeed.operators.export import export_csv
+from tillfeed.operators.recovery import recover_records
 from tillfeed.operators.records import POSITION, decode_messages, decoded_bodies
 from tillfeed.operators.rejects import fill_defaults, require_valid
 from tillfeed.plans import common
@@ -288,3 +289,8 @@ def strict_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     records = spark.read.parquet(f"{out}/records")
     export_csv(records, out, "records", single_file=False)
     return records
+
+
+def lost_record_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that cut or packed messages lose on ingest, as complete messages ready to send again."""
+    return recover_records(common.messages(spark, folder), common.lenient(spark, folder).min_length)

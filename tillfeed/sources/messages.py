@@ -93,18 +93,26 @@ def read_messages(spark: SparkSession, brokers: str, topic: str, **options) -> D
     return df.withColumnRenamed("timestampType", "timestamp_type")
 
 
+#: Stored size of a message, from which a rate of messages becomes a cap on the bytes of files.
+MESSAGE_BYTES = 500
+
+
 def read_message_files(spark: SparkSession, folder: str, path_glob: str | None = None,
-                       max_files_per_trigger: int | None = None,
-                       file_format: str = "parquet") -> DataFrame:
+                       max_files_per_trigger: int | None = None, file_format: str = "parquet",
+                       rate_per_partition: int | None = None, partitions: int = 1, interval_s: float = 1.0) -> DataFrame:
     """Message files of a folder as a stream; each file is read once, in order of arrival.
 
-    ``path_glob`` selects file names inside the folder.
+    ``path_glob`` selects file names inside the folder.  A rate caps each trigger as it
+    does for a topic, but by the size of files: a trigger takes whole files, one at least.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format(file_format)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if rate_per_partition:
+        most = max_offsets_per_trigger(rate_per_partition, partitions, interval_s)
+        reader = reader.option("maxBytesPerTrigger", most * MESSAGE_BYTES)
     return reader.load(folder)
 
 

@@ -9,6 +9,7 @@ from tillfeed.layout import Layout, layout_from_table
 MESSAGES = "price_messages"
 LINES = "price_lines"
 CATALOG = "price_catalog"
+CATALOG_LATER = "price_catalog_later"
 OFFSETS = "consumer_offsets"
 LAYOUTS = "record_layout"
 

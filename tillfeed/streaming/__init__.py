@@ -1,18 +1,19 @@
-"""Structured Streaming jobs: the ingest stream, its change-log table, dump folders, monitors."""
+"""Structured Streaming jobs: the ingest stream, its keyed table, dump folders, monitors."""
 
-from tillfeed.streaming.changelog import compact, current, read_kind
+from tillfeed.streaming.changelog import compact, create_table, keyed_table, read_kind
 from tillfeed.streaming.dumps import read_dump_stream, start_dump_ingest
 from tillfeed.streaming.ingest import IngestSettings, start_ingest
 from tillfeed.streaming.monitor import (
-    new_messages,
-    minute_totals,
+    MINUTES,
+    STORE_HOURS,
     reject_log,
     start_dedupe,
+    start_late_rate,
     start_minute_metrics,
 )
 
 __all__ = [
-    "IngestSettings", "compact", "current", "new_messages", "minute_totals",
-    "read_dump_stream", "read_kind", "reject_log", "start_dedupe", "start_dump_ingest",
-    "start_ingest", "start_minute_metrics",
+    "IngestSettings", "MINUTES", "STORE_HOURS", "compact", "create_table", "keyed_table", "read_dump_stream",
+    "read_kind", "reject_log", "start_dedupe", "start_dump_ingest", "start_ingest", "start_late_rate",
+    "start_minute_metrics",
 ]
