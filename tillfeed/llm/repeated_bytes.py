@@ -204,19 +204,20 @@ RUNS = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("ids", pa.bina
 def shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document, the tokens that a different text holds as well."""
     for _, rows in by_group(batches, "group"):
-        known = [row for row in rows if row["known"]]
-        if known:
-            yield by_document(joined(known, "ids", np.int64), joined(known, "keys", np.uint32), "keys")
+        for row in rows:
+            if row["known"]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["ids"], np.int64)),
+                                                  pa.array(np.frombuffer(row["keys"], np.int32))], ["id", "key"])
         counted = [row for row in rows if not row["known"]]
         if counted:
             keys, ids, texts = (joined(counted, c, t) for c, t in
-                                (("keys", np.uint32), ("ids", np.int64), ("texts", np.int64)))
+                                (("keys", np.int32), ("ids", np.int64), ("texts", np.int64)))
             order = np.lexsort((texts, keys))
             keys, ids, texts = keys[order], ids[order], texts[order]
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             last = np.append(first[1:], len(keys)) - 1
             repeated = np.repeat(texts[first] != texts[last], last - first + 1)
-            yield by_document(ids[repeated], keys[repeated], "keys")
+            yield pa.RecordBatch.from_arrays([pa.array(ids[repeated]), pa.array(keys[repeated])], ["id", "key"])
 
 
 def cut_runs(splitters: Splitters, window: int) -> Callable:
@@ -226,10 +227,9 @@ def cut_runs(splitters: Splitters, window: int) -> Callable:
             batch = batch.select(["id", "text", "keys"]).filter(batch["keys"].is_valid())
             ids = batch["id"].to_numpy()
             for begin, data, offsets, run in text_runs(batch, window):
-                shared = [np.frombuffer(b"".join(keys), np.uint32).astype(np.uint64)
-                          for keys in batch["keys"].slice(begin, len(offsets) - 1).to_pylist()]
-                text = np.repeat(np.arange(len(shared), dtype=np.uint64), [len(keys) for keys in shared])
-                wanted = text << np.uint64(32) | np.concatenate([np.zeros(0, np.uint64), *shared])
+                shared = batch["keys"].slice(begin, len(offsets) - 1)
+                text = np.repeat(np.arange(len(shared), dtype=np.uint64), shared.value_lengths().to_numpy())
+                wanted = text << np.uint64(32) | shared.flatten().to_numpy().view(np.uint32)
                 keys = run.keys.astype(np.uint32)
                 at = np.flatnonzero(np.isin(run.texts.astype(np.uint64) << np.uint64(32) | keys, wanted))
                 keys, starts, texts = keys[at], run.starts[at], run.texts[at]
@@ -311,23 +311,12 @@ def windows_as_spans(window: int) -> Callable:
 
 def sample_splitters(tokens: DataFrame, runs_per_bucket: int) -> Splitters:
     """Splitters that give buckets about equal numbers of runs, from a random sample of the tokens."""
-    total = tokens.agg(F.sum(F.length("keys") / 4)).first()[0] or 0
-    buckets = int(total // runs_per_bucket) + 1
-    share = min(1.0, SAMPLES_PER_BUCKET * buckets / max(total, 1))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [len(keys) // 4 for keys in batch["keys"].to_pylist()]
-            ids = np.repeat(batch["id"].to_numpy(), sizes)
-            keys = np.frombuffer(b"".join(batch["keys"].to_pylist()), np.uint32)
-            chosen = mixed(keys.astype(np.uint64) ^ mixed(ids.view(np.uint64))) < np.uint64(share * (2**64 - 2**11))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[chosen].astype(np.int64)), pa.array(ids[chosen])], ["key", "id"])
-
-    if buckets == 1:
-        return Splitters(np.zeros(0, np.uint32), np.zeros(0, np.int64))
-    sample = tokens.select("id", "keys").mapInArrow(pick, "key long, id long").toPandas().sort_values(["key", "id"])
-    border = sample.iloc[np.linspace(0, len(sample), buckets + 1).astype(int)[1:-1]].drop_duplicates()
-    return Splitters(border["key"].to_numpy().astype(np.uint32), border["id"].to_numpy())
+    total = tokens.count()
+    buckets = total // runs_per_bucket + 1
+    sample = tokens.sample(min(1.0, SAMPLES_PER_BUCKET * buckets / max(total, 1)), seed=1).toPandas()
+    keys, ids = sample["key"].to_numpy(np.int32).view(np.uint32), sample["id"].to_numpy(np.int64)
+    order = np.lexsort((ids, keys))[np.linspace(0, len(ids), buckets + 1).astype(int)[1:-1]] if len(ids) else []
+    return Splitters(keys[order], ids[order])
 
 
 def without_spans(text: pa.Array, spans: pa.Array, copy: pa.Array) -> pa.Array:
@@ -375,10 +364,10 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     counted = (texts.filter("id IS NOT NULL").mapInArrow(count_tokens(groups, window), "group long, known boolean, ids binary, "
                                                          "keys binary, texts binary")
                .repartition("group").sortWithinPartitions("group"))
-    tokens = stored(counted.mapInArrow(shared_tokens, "id long, keys binary").join(out, "id", "left_anti"), "shared-tokens")
+    tokens = stored(counted.mapInArrow(shared_tokens, "id long, key int"), "shared-tokens")
     splitters = sample_splitters(tokens, runs_per_bucket)
 
-    suspects = tokens.groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    suspects = tokens.groupBy("id").agg(F.collect_list("key").alias("keys")).join(out, "id", "left_anti")
     found = (texts.join(suspects, "id", "left")
              .mapInArrow(cut_runs(splitters, window), "bucket long, keys binary, ids binary, starts binary, "
                                                       "sizes binary, data binary")
