@@ -35,13 +35,21 @@ def test_chat_round_trip(spark):
         assert r.loss == "".join(text for role, text in turns if role == "assistant")
 
 
-def test_chunked_encoding_equals_encoding_at_once(spark):
+def test_chunked_encoding_equals_the_library(spark):
+    import tiktoken
+    from tiktoken.load import load_tiktoken_bpe
+
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id int, text string")
-    whole = {r.doc_id: r.ids for r in byte_bpe.encode(docs, ranks).collect()}
+    library = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=load_tiktoken_bpe(ranks), special_tokens={})
+    whole = {k: library.encode(t or "", disallowed_special=()) for k, t in enumerate(TEXTS)}
+    assert {r.doc_id: r.ids for r in byte_bpe.encode(docs, ranks).collect()} == whole
     cut = byte_bpe.decode(byte_bpe.encode(docs, ranks, chunk=200, overlap=20), ranks).collect()
     assert {r.doc_id: r.ids for r in cut} == whole
     assert {r.doc_id: bytes(r.bytes).decode() for r in cut} == {k: t or "" for k, t in enumerate(TEXTS)}
+    assert byte_bpe.decode(byte_bpe.encode(docs.limit(0), ranks), ranks).isEmpty()
+    odd = spark.createDataFrame([(None,), ([],), ([0, 1],), (None,)], "ids array<int>")
+    assert [r.bytes and len(r.bytes) for r in byte_bpe.decode(odd, ranks).collect()] == [None, b"", 2, None]
 
 
 def test_token_files_round_trip(spark, tmp_path):

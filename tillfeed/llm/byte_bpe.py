@@ -18,14 +18,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillfeed.llm.words import slices
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 65_536
 OVERLAP = 1_024
+#: Text that a task encodes before it hands on the ids.
+SLICE_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=2)
@@ -34,6 +39,13 @@ def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(ranks: bytes) -> pa.LargeBinaryArray:
+    """The bytes of each token, at the place of its rank."""
+    table = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
+    return pa.array([table.get(k) for k in range(max(table) + 1)], pa.large_binary())
+
+
 def _cuts(text: str, begin: int, end: int, pattern: str) -> list[int]:
     """Boundaries in ``text[begin:end]`` that follow a non-space character and precede white space."""
     found = (m.start() for m in regex.finditer(pattern, text))
@@ -55,12 +67,13 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks, pattern)
         for batch in batches:
-            ids = [encoding.encode_to_numpy(t, disallowed_special=()) for t in batch["text"].to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = pa.array(np.concatenate(ids).astype(np.int32) if ids else [], pa.int32())
-            kept = [batch[name] for name in batch.schema.names if name != "text"]
             names = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays([*kept, pa.ListArray.from_arrays(ends, flat)], [*names, "ids"])
+            for begin, part in slices(batch["text"], SLICE_BYTES):
+                ids = [encoding.encode_to_numpy(t, disallowed_special=()) for t in part.to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                found = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([*(batch[name].slice(begin, len(part)) for name in names), found],
+                                                 [*names, "ids"])
 
     short = rows.filter(F.length("text") <= chunk).mapInArrow(to_ids, f"id {kind}, ids array<int>")
     pieces = _pieces(rows.filter(F.length("text") > chunk), kind, pattern, chunk, overlap)
@@ -102,15 +115,19 @@ def _pieces(rows: DataFrame, kind: str, pattern: str, chunk: int, overlap: int)
             .select("id", "row", "piece", F.array_join(F.transform("parts", lambda p: p.text), "").alias("text")))
 
 
-def decode(tokens: DataFrame, ranks_file: str, ids_col: str = "ids", bytes_col: str = "bytes",
-           pattern: str = PATTERN) -> DataFrame:
+def decode(tokens: DataFrame, ranks_file: str, ids_col: str = "ids", bytes_col: str = "bytes") -> DataFrame:
     """``tokens`` with ``bytes_col``: the raw bytes of all its ids, joined (null ids: null)."""
     ranks = Path(ranks_file).read_bytes()
 
     @F.arrow_udf("binary")
     def joined(ids: pa.Array) -> pa.Array:
-        encoding = _encoding(ranks, pattern)
-        return pa.array([None if x is None else encoding.decode_bytes(x) for x in ids.to_pylist()], pa.binary())
+        # The bytes of all ids lie one after another in one buffer, which is cut where documents end.
+        taken = _token_bytes(ranks).take(ids.flatten())
+        _, offsets, data = taken.buffers()
+        ends = np.cumsum([0, *pc.fill_null(ids.value_lengths(), 0).to_numpy()])
+        offsets = np.frombuffer(offsets, np.int64)[taken.offset + ends]
+        found = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), data])
+        return pc.if_else(ids.is_valid(), found, None).cast(pa.binary())
 
     return tokens.withColumn(bytes_col, joined(ids_col))
 
