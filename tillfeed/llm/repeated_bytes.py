@@ -3,7 +3,7 @@
 A byte goes if a string of 50 bytes that covers it also starts in an earlier
 document.  That is a question about sorted suffixes: equal strings stand side by
 side.  A corpus has a suffix for every byte, so neighbouring suffixes travel
-together, as one run of text, under a token that they share: of the 16-byte tokens
+together, as one run of text, under a token that they share: of the 20-byte tokens
 in a suffix's first 50 bytes, the one with the smallest hash.  It depends on those
 50 bytes alone, so equal strings meet wherever they stand.
 
@@ -30,10 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.llm.storage import stored
-from tillfeed.llm.words import mixed, slices
+from tillfeed.llm.words import ODD, mixed, slices
 
 WINDOW = 50
-TOKEN = 16
+TOKEN = 20
 #: Most suffixes in one run, which a long text of one repeated character would exceed.
 LONGEST_RUN = 1_024
 #: Tokens that a task gathers before it sends them on in packed rows.
@@ -67,8 +67,11 @@ def runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
     n = len(data) - window + 1
     if n <= 0:
         return Runs(*(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)))
-    words = eight_bytes(data)
-    least = mixed(words[:len(data) - TOKEN + 1] * np.uint64(0x9E3779B97F4A7C15) + words[8:len(data) - TOKEN + 9])
+    words, tokens = eight_bytes(data), len(data) - TOKEN + 1
+    least = np.zeros(tokens, np.uint64)
+    for at in (*range(0, TOKEN - 8, 8), TOKEN - 8):
+        least = least * ODD + words[at:at + tokens]
+    least = mixed(least)
     covered, width = 1, window - TOKEN + 1
     while covered < width:
         shift = min(covered, width - covered)
@@ -216,7 +219,8 @@ def shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             keys, ids, texts = keys[order], ids[order], texts[order]
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             last = np.append(first[1:], len(keys)) - 1
-            repeated = np.repeat(texts[first] != texts[last], last - first + 1)
+            repeated = np.flatnonzero(np.repeat(texts[first] != texts[last], last - first + 1))
+            repeated = repeated[np.argsort(ids[repeated])]  # Sorted ids take less room on disk.
             yield pa.RecordBatch.from_arrays([pa.array(ids[repeated]), pa.array(keys[repeated])], ["id", "key"])
 
 
