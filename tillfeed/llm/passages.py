@@ -25,6 +25,7 @@ WINDOW = 20
 #: The white space between words; any other belongs to them.
 SEPARATORS = " \t\n\r\x0b\x0c"
 NONE = np.uint64(2**64 - 1)
+CUT = [pa.field("n_words", pa.int32()), pa.field("n_removed", pa.int32()), pa.field("kept_text", pa.string())]
 
 
 def _runs(found: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,8 +157,9 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     @F.arrow_udf("n_words int, n_removed int, kept_text string")
     def cut(column: pa.Array, starts: pa.Array, copy: pa.Array) -> pa.Array:
-        counts, removed, kept = [], [], []
+        parts = [pa.array([], pa.struct(CUT))]
         for begin, part in slices(column):
+            counts, removed, kept = [], [], []
             found = words(part)
             for t, text in enumerate(part.to_pylist()):
                 n = int(found.first[t + 1] - found.first[t])
@@ -173,8 +175,9 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 counts.append(n)
                 removed.append(int(gone.sum()))
                 kept.append(_without(found, t, gone) if gone.any() else text or "")
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int32()), pa.array(removed, pa.int32()),
-                                           pa.array(kept, pa.string())], ["n_words", "n_removed", "kept_text"])
+            columns = [pa.array(values, field.type) for values, field in zip((counts, removed, kept), CUT)]
+            parts.append(pa.StructArray.from_arrays(columns, fields=CUT))
+        return pa.concat_arrays(parts)
 
     result = rows.join(marks, "id", "left").withColumn("cut", cut("text", "starts", "copy"))
     names = {id_col: "id", text_col: "text"} | {c: f"other_{k}" for k, c in enumerate(others)}
