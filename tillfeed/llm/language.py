@@ -19,11 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillfeed.llm.words import slices
+
 UNKNOWN = "und"
 BUCKET_BITS = 16
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
 SLICE_CHARS = 1 << 18
+#: Text whose words are scored and labelled together.
+SLICE_BYTES = 4 << 20
 
 #: First and last code points of scripts; letters outside them form a script of their own.
 SCRIPTS = {
@@ -168,10 +172,11 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text", penalty: flo
 
     @F.arrow_udf(f"lang string, score double, spans {span}")
     def label(column: pa.Array) -> pa.Array:
-        texts = [t or "" for t in column.to_pylist()]
-        return _label(texts, model, penalty)
+        parts = [_label([t or "" for t in part.to_pylist()], model, penalty) for _, part in slices(column, SLICE_BYTES)]
+        return pa.concat_arrays(parts or [_label([], model, penalty)])
 
-    return docs.withColumn("language", label(F.col(text_col)))
+    # Spark would label the texts again for a filter on the result, if it were free to.
+    return docs.withColumn("language", label.asNondeterministic()(F.col(text_col)))
 
 
 def _label(texts: list[str], model: Model, penalty: float) -> pa.Array:
