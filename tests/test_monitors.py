@@ -11,7 +11,7 @@ from tillfeed.plans import common
 from tillfeed.sources.messages import MESSAGE_SCHEMA, read_message_files
 from tillfeed.streaming.batch_state import BatchState
 from tillfeed.streaming.monitor import (
-    MINUTES, STORE_HOURS, classify, minute_counts, start_dedupe, start_late_rate, start_minute_metrics,
+    MINUTES, STORE_HOURS, STORE_SESSIONS, classify, minute_counts, start_dedupe, start_late_rate, start_minute_metrics, start_sessions,
 )
 
 START = datetime(2026, 3, 6, 9)
@@ -90,3 +90,19 @@ def test_no_message_is_lost_and_state_stays_small(spark, data_dir, tmp_path):
     finish(start_minute_metrics(stream(spark, folder), out, checkpoint, TO_END))
     MINUTES.emit_open(spark, checkpoint, out)
     assert rows(MINUTES.totals(spark, out)) == rows(minute_counts(classify(originals)))
+
+
+def test_a_message_behind_the_watermark_joins_two_sessions(spark, data_dir, tmp_path):
+    batches = [[sent(1, 0, 1), sent(2, 50, 1)], [sent(3, 300, 1)], [sent(4, 25, 1), sent(3, 300, 1)]]
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    layout = common.lenient(spark, f"{data_dir}/sf0.001")
+    finish(start_sessions(stream(spark, inbox(spark, tmp_path / "in", batches)), layout, out, checkpoint, TO_END))
+
+    def at(minutes):
+        return START + timedelta(minutes=minutes)
+
+    columns = [*STORE_SESSIONS.columns, "copies"]
+    assert rows(spark.read.parquet(f"{out}/batch_id=1").select(columns)) == [(4, at(0), at(0), 1, 1), (4, at(50), at(50), 1, 1)]
+    assert rows(STORE_SESSIONS.read(spark, out)) == [(4, at(0), at(50), 3)]
+    STORE_SESSIONS.emit_open(spark, checkpoint, out)
+    assert rows(STORE_SESSIONS.read(spark, out)) == [(4, at(0), at(50), 3), (4, at(300), at(300), 1)]

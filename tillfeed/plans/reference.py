@@ -19,7 +19,11 @@ SAME_ROWS = {
     "decode_by_layout": "decode_lenient",
 }
 
+#: Files that read another job's result, as a view under its name.
+BUILT_ON = {"sales_above_suggestion": "price_timeline"}
+
 
 def by_job() -> dict[str, str]:
     own = {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    own |= {job: f"WITH {other} AS ({own[other]}) {own[job]}" for job, other in BUILT_ON.items()}
     return own | {job: own[other] for job, other in SAME_ROWS.items()}

@@ -9,11 +9,13 @@ from tillfeed.functions import jvm_trim, parse_integer, round_half_up, scale_flo
 from tillfeed.functions.numbers import parse_float
 from tillfeed.layout import KEY_COLUMNS, Layout
 from tillfeed.operators.decode import cut
+from tillfeed.operators.encode import encode_message, misfit_reason
 from tillfeed.operators.records import ARRIVAL, POSITION, decode_messages, file_stamp
 from tillfeed.operators.upsert import latest_per_key
 from tillfeed.plans import common
 from tillfeed.plans.common import TABLE_COLUMNS
 from tillfeed.sources.tables import CATALOG_LATER, read_table
+from tillfeed.workspace import new_folder
 
 PRICE = "preco_venda_1_atu"
 
@@ -99,3 +101,18 @@ def store_dump_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
               .when(~F.col("dump_price").eqNullSafe(F.col("table_price")), "price_differs"))
     return (both.withColumn("status", status).filter(F.col("status").isNotNull())
             .select(*KEY_COLUMNS, "status", "dump_price", "table_price", "dump_stamp", "table_stamp"))
+
+
+def catalog_republish(spark: SparkSession, folder: str) -> DataFrame:
+    """The later snapshot as enveloped messages, from which a new topic or consumer can be filled.
+
+    Both the ``messages`` and the ``misfits``, rows that the record layout cannot hold, with the
+    reason, are written as tables; the first is returned.
+    """
+    layout, out = common.lenient(spark, folder), new_folder(spark, "republish")
+    table = read_table(spark, folder, CATALOG_LATER)
+    (table.select(*TABLE_COLUMNS, misfit_reason(layout).alias("reason")).filter("reason IS NOT NULL")
+     .write.parquet(f"{out}/misfits"))
+    # Nulls go when they are read back: a filter here would work out every message twice.
+    table.select(*KEY_COLUMNS, encode_message(layout, "catalog").alias("value")).write.parquet(f"{out}/messages")
+    return spark.read.parquet(f"{out}/messages").filter("value IS NOT NULL")

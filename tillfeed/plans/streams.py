@@ -26,7 +26,7 @@ from tillfeed.sources.tables import MESSAGES, OFFSETS, read_table, table_path
 from tillfeed.streaming.changelog import compact, create_table, keyed_table
 from tillfeed.streaming.ingest import ARRIVAL, STAMP, IngestSettings, start_ingest
 from tillfeed.streaming.monitor import (
-    MINUTES, STORE_HOURS, reject_log, start_dedupe, start_late_rate, start_minute_metrics,
+    MINUTES, STORE_HOURS, STORE_SESSIONS, reject_log, start_dedupe, start_late_rate, start_minute_metrics, start_sessions,
 )
 from tillfeed.workspace import new_folder
 
@@ -178,9 +178,18 @@ def stream_late_record_rate(spark: SparkSession, folder: str) -> DataFrame:
     return STORE_HOURS.totals(spark, out).withColumn("late_share", F.col("late") / F.col("decoded"))
 
 
+def stream_store_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's messages cut into sessions, to see when its feed fell silent and came back."""
+    out, checkpoint = new_folder(spark, "sessions"), new_folder(spark, "checkpoint")
+    _run(start_sessions(message_stream(spark, folder), common.lenient(spark, folder), out, checkpoint, trigger=RUN_TO_END))
+    STORE_SESSIONS.emit_open(spark, checkpoint, out)
+    return STORE_SESSIONS.read(spark, out)
+
+
 __all__ = [
     "catalog_compaction", "read_message_stream", "shared_table_ingest",
     "stream_dedupe_replays", "stream_ingest_exact_upsert", "stream_ingest_metrics_per_minute",
     "stream_ingest_strict_upsert", "stream_ingest_upsert", "stream_late_record_rate", "stream_reject_log",
-    "stream_replay_from_earliest", "stream_restart_from_commits", "stream_upsert_by_stamp",
+    "stream_replay_from_earliest", "stream_restart_from_commits", "stream_store_sessions",
+    "stream_upsert_by_stamp",
 ]

@@ -254,6 +254,78 @@ def start_late_rate(messages: DataFrame, layout: Layout, out: str, checkpoint: s
     return start_monitor(messages, checkpoint, step, STORE_HOURS.emit(out), trigger, delay)
 
 
+class Sessions(NamedTuple):
+    """Runs of a store's messages in which no two neighbours are more than some minutes apart.
+
+    All sessions so far stay in the state, one small row each, because a message behind
+    the watermark may lengthen an old one or join two.  A session is emitted as a row
+    with ``copies`` 1; a correction takes it back with -1.
+    """
+    minutes: int
+    schema = "loja int, session_start timestamp, session_end timestamp, messages bigint"
+    columns = ["loja", "session_start", "session_end", "messages"]
+
+    def parts(self, decoded: DataFrame) -> DataFrame:
+        """Messages summed up by slots of the clock; those in one slot are always of one session."""
+        slot = F.floor(micros() / (self.minutes * 60_000_000))
+        return decoded.groupBy("loja", slot.alias("_slot")).agg(
+            F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+            F.count("*").alias("messages")).drop("_slot")
+
+    def joined(self, parts: DataFrame) -> DataFrame:
+        """Sessions from parts of sessions."""
+        order = Window.partitionBy("loja").orderBy("session_start", "session_end")
+        ended = F.max(F.unix_micros("session_end")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        begins = F.coalesce(F.unix_micros("session_start") - ended > self.minutes * 60_000_000, F.lit(True))
+        return (parts.withColumn("_begins", begins.cast("int")).withColumn("_no", F.sum("_begins").over(order.rowsBetween(
+            Window.unboundedPreceding, 0))).groupBy("loja", "_no").agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            F.sum("messages").alias("messages")).drop("_no"))
+
+    def passed(self, sessions: DataFrame, watermark: int) -> DataFrame:
+        return sessions.filter(micros("session_end") + self.minutes * 60_000_000 < watermark)
+
+    def emit_open(self, spark: SparkSession, checkpoint: str, out: str) -> None:
+        """Write the sessions that are still open, once a finite input has ended."""
+        states = BatchState(spark, checkpoint)
+        last = states.load(states.newest())
+        if last is not None:
+            sessions = last.tables["sessions"]
+            still_open = sessions.join(self.passed(sessions, last.values["watermark"]), self.columns, "left_anti")
+            still_open.withColumn("copies", F.lit(1).cast("bigint")).write.mode("overwrite").parquet(f"{out}/batch_id=end")
+
+    def read(self, spark: SparkSession, out: str) -> DataFrame:
+        """The emitted sessions with their corrections applied."""
+        emitted = spark.read.schema(f"{self.schema}, copies bigint").parquet(out)
+        return emitted.groupBy(*self.columns).agg(F.sum("copies").alias("copies")).filter("copies > 0").drop("copies")
+
+
+STORE_SESSIONS = Sessions(30)
+
+
+def start_sessions(messages: DataFrame, layout: Layout, out: str, checkpoint: str, trigger: dict | None = None,
+                   delay: int = DELAY) -> StreamingQuery:
+    """Cut each store's decoded messages into sessions that 30 silent minutes end."""
+    store = Layout(layout.name, (layout.field("loja"),))
+
+    def step(new: DataFrame, batch_id: int, before: State | None, watermark: int, keep: Callable) -> tuple[dict, dict]:
+        sessions = STORE_SESSIONS.parts(decode_messages(new, store, keep=["timestamp"]).filter("error IS NULL"))
+        if before is not None:
+            sessions = sessions.unionByName(before.tables["sessions"])
+        sessions = keep(STORE_SESSIONS.joined(sessions))
+        changes = STORE_SESSIONS.passed(sessions, watermark).withColumn("copies", F.lit(1))
+        if before is not None:
+            was = STORE_SESSIONS.passed(before.tables["sessions"], before.values["watermark"])
+            changes = changes.unionByName(was.withColumn("copies", F.lit(-1)))
+        changes = changes.groupBy(*STORE_SESSIONS.columns).agg(F.sum("copies").alias("copies")).filter("copies <> 0")
+        return {}, {"sessions": sessions, "changes": changes}
+
+    def emit(state: State, batch_id: int) -> None:
+        state.tables["changes"].write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return start_monitor(messages, checkpoint, step, emit, trigger, delay)
+
+
 def reject_log(spark: SparkSession, table: str) -> DataFrame:
     """Every rejected message once, from all batches of an ingest table."""
     rejects = read_kind(spark, table, REJECTS)
