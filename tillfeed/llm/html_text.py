@@ -3,10 +3,9 @@
 Every block of text has a path of tags from the root.  Blocks that share a path
 share its ratios: text length per block and punctuation marks per block.  Long,
 punctuated paths hold prose; short, bare ones hold menus and labels.  The two
-ratios are smoothed over neighbouring blocks, multiplied and compared with a
-threshold.  The paths above it show which element of the page holds the
-article, and the text of that element is returned whole, so that a heading or a
-short paragraph between long ones is kept.  Elements that are never part of an
+ratios are smoothed over neighbouring blocks, fused and compared with a
+threshold.  Paths above it are content, and so is what shares an article or a
+section with them, so that a heading or a list between paragraphs is kept.  Elements that are never part of an
 article (navigation, forms, scripts, adverts, comments and the like) are left
 out before.
 """
@@ -14,7 +13,7 @@ out before.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -24,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.25
-SMOOTHING = (0.25, 0.5, 0.25)
+SMOOTHING = (0.1, 0.8, 0.1)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
@@ -36,11 +35,16 @@ NEVER_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "for
 #: Words in a class or id that name something beside the article, wherever it stands.
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
                "comment", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "login", "modal", "newsletter",
-               "notice", "pagination", "popup", "promo", "promotion", "related", "replies", "share", "sharing",
+               "notice", "pagination", "popup", "promo", "promotion", "replies", "share", "sharing",
                "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 #: Words that may also describe the layout around an article, so they count only where no article is inside.
 LAYOUT_WORDS = {"footer", "header", "masthead", "menu", "nav", "navbar", "navigation", "sidebar", "topbar"}
 HOLDERS = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that hold the text of one block or list, not a section of the page.
+TEXT_LEVEL = INLINE | HEADINGS | {"blockquote", "dd", "dl", "dt", "figcaption", "li", "ol", "p", "pre", "td", "th", "tr", "ul"}
+#: Lists of other pages; a section on related work belongs to its article.
+RELATED = re.compile(r"\brelated(?:[-_]?(?:articles?|content|items|links?|news|pages?|posts?|stories))?(?:\s|$)")
 CLOSED_BY_SAME = {"li", "dt", "dd", "tr", "td", "th", "option"}
 TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)
     | <(script|style|template|textarea|title|noscript|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)
@@ -60,7 +64,6 @@ class Block(NamedTuple):
     text: str
     path: tuple[str, ...]
     elements: tuple[Element, ...]
-    in_links: bool
 
 
 class _Blocks:
@@ -71,9 +74,8 @@ class _Blocks:
         self.barred: Element | None = None
         self.doubtful: set[Element] = set()
         self.held: set[Element] = set()
-        self.count = self.links = 0
+        self.count = 0
         self.parts: list[str] = []
-        self.linked = True
         self.at: tuple[Element, ...] = ()
         self.blocks: list[Block] = []
 
@@ -100,7 +102,6 @@ class _Blocks:
         self.count += 1
         element = Element(self.count, tag)
         self.open.append(element)
-        self.links += tag == "a"
         if self.barred or tag in ("html", "body"):
             return
         if tag in NEVER_TEXT or attributes and self._beside(element, attributes):
@@ -113,15 +114,15 @@ class _Blocks:
     def _beside(self, element: Element, attributes: str) -> bool:
         """Whether attributes name something beside the article; layout words only raise a doubt."""
         named = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)}
-        names = set(re.split(r"[^a-z0-9]+", f"{named.get('class', '')} {named.get('id', '')}"))
+        written = f"{named.get('class', '')} {named.get('id', '')}"
+        names = set(re.split(r"[^a-z0-9]+", written))
         if names & LAYOUT_WORDS and not any(e.tag in HOLDERS for e in self.open):
             self.doubtful.add(element)
-        return bool(names & ASIDE_WORDS or named.get("role") in NEVER_ROLES or "hidden" in named
+        return bool(names & ASIDE_WORDS or RELATED.search(written) or named.get("role") in NEVER_ROLES or "hidden" in named
                     or named.get("aria-hidden") == "true" or "display:none" in named.get("style", "").replace(" ", ""))
 
     def _close(self, k: int) -> None:
         for element in self.open[k:]:
-            self.links -= element.tag == "a"
             if element == self.barred:
                 self.barred = None
         del self.open[k:]
@@ -147,15 +148,14 @@ class _Blocks:
         if self.barred or not text:
             return
         if not self.parts:
-            self.at, self.linked = tuple(self.open), True
+            self.at = tuple(self.open)
         self.parts.append(text)
-        self.linked &= self.links > 0 or text.isspace()
 
     def _end_block(self) -> None:
         if self.parts:
             text = " ".join(unescape("".join(self.parts)).split())
             if text:
-                self.blocks.append(Block(text, tuple(e.tag for e in self.at), self.at, self.linked))
+                self.blocks.append(Block(text, tuple(e.tag for e in self.at), self.at))
             self.parts = []
 
     def found(self) -> list[Block]:
@@ -163,34 +163,55 @@ class _Blocks:
         return [b for b in self.blocks if aside.isdisjoint(b.elements)] if aside else self.blocks
 
 
-def _smooth(values: np.ndarray) -> np.ndarray:
-    padded = np.concatenate([values[:1], values, values[-1:]])
-    return sum(weight * padded[k:k + len(values)] for k, weight in enumerate(SMOOTHING))
-
-
-def content_blocks(blocks: list[Block], threshold: float = THRESHOLD) -> list[Block]:
-    """The blocks of the element that the tag-path ratios point to, in page order."""
-    if not blocks:
-        return []
+def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+    """How much each tag path looks like prose: its text and punctuation per block, smoothed over the page and fused."""
     length, marks, count = Counter(), Counter(), Counter()
     for b in blocks:
         length[b.path] += len(b.text)
         marks[b.path] += len(PUNCTUATION.findall(b.text))
         count[b.path] += 1
-    text_ratio = _smooth(np.array([length[b.path] / count[b.path] for b in blocks]))
-    mark_ratio = _smooth(np.array([marks[b.path] / count[b.path] for b in blocks]))
-    fused = text_ratio * (1 + mark_ratio)
-    chosen = fused >= threshold * fused.max()
-    weight: dict[Element, int] = defaultdict(int)
-    for b, yes in zip(blocks, chosen):
-        for e in b.elements:
-            weight[e] += len(b.text) * bool(yes)
-    total = sum(len(b.text) for b, yes in zip(blocks, chosen) if yes)
-    holders = [e for e in weight if e.tag in HOLDERS and 2 * weight[e] >= total]
-    whole = [e for e in weight if e.tag not in INLINE | {"p", "li"} and 4 * weight[e] >= 3 * total]
-    top = min(holders) if holders else max(whole, default=None)
-    menu = {p for p in count if count[p] >= 3 and not marks[p] and "li" in p}
-    return [b for b in blocks if (top is None or top in b.elements) and not (b.in_links and b.path in menu)]
+
+    def smooth(total: Counter) -> np.ndarray:
+        ratio = np.log1p([total[b.path] / count[b.path] for b in blocks])
+        padded = np.concatenate([ratio[:1], ratio, ratio[-1:]])
+        return sum(weight * padded[k:k + len(ratio)] for k, weight in enumerate(SMOOTHING))
+
+    fused = Counter()
+    for b, score in zip(blocks, smooth(length) * (1 + smooth(marks))):
+        fused[b.path] += score
+    return {path: total / count[path] for path, total in fused.items()}
+
+
+def _container(block: Block) -> Element | None:
+    """The element that groups a block with its neighbours: an outermost article, else the nearest section."""
+    holder = next((e for e in block.elements if e.tag in HOLDERS), None)
+    return holder or next((e for e in reversed(block.elements) if e.tag not in TEXT_LEVEL), None)
+
+
+def content_blocks(blocks: list[Block], threshold: float = THRESHOLD) -> list[Block]:
+    """The blocks on paths of prose and those grouped with them, in page order.
+
+    A path is prose if its score reaches ``threshold`` times the highest one.  Where
+    articles are marked as such and hold most of the prose, only they count.  Headings
+    right before a chosen block are kept wherever they stand.
+    """
+    if not blocks:
+        return []
+    scores = path_scores(blocks)
+    least = threshold * max(scores.values())
+    prose = [b for b in blocks if scores[b.path] >= least]
+    marked = [b for b in prose if any(e.tag in HOLDERS for e in b.elements)]
+    if 2 * sum(len(b.text) for b in marked) >= sum(len(b.text) for b in prose):
+        prose = marked
+    chosen = set(map(id, prose))
+    groups = {_container(b) for b in prose} - {None}
+    groups = {e for e in groups if e.tag not in ("html", "body")}
+    kept, below = [], False
+    for b in reversed(blocks):
+        below = id(b) in chosen or not groups.isdisjoint(b.elements) or below and not HEADINGS.isdisjoint(b.path)
+        if below:
+            kept.append(b)
+    return kept[::-1]
 
 
 def page_text(html: str | None, threshold: float = THRESHOLD) -> str:
