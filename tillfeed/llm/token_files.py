@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -30,6 +31,8 @@ SEQUENCE = 2_048
 BATCH = 256
 REMEMBERED = 1_000_000
 ENCODED_AT_ONCE = 500
+#: A word that ends in a letter and the marks after it, which are encoded apart; an apostrophe may belong to letters.
+MARKED = re.compile(rb"(.*[a-z])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
 
 
 class WordEncoder:
@@ -64,10 +67,10 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = {word for words in split for word in words if word not in self.known}
-        marked = {w for w in new if w[-1:] in (b".", b",") and w[:-1].isalpha()}
-        stems = {w[:-1] for w in marked} | {w[-1:] for w in marked}
-        self._learn(sorted((new - marked | stems) - self.known.keys()))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
+        marked = {w: found.groups() for w in new if (found := MARKED.fullmatch(w))}
+        parts = {part for both in marked.values() for part in both}
+        self._learn(sorted((new - marked.keys() | parts) - self.known.keys()))
+        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in marked.items())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
