@@ -69,6 +69,11 @@ def test_repeated_passages(docs):
     assert rows[0].asDict().keys() == {*docs.columns, "n_words", "n_removed", "kept_text"}
 
 
+def test_windows_of_each_text_are_cut_and_shuffled_once(docs):
+    plan = remove_passages(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2
+
+
 def test_removal_keeps_unicode_white_space_of_words(spark):
     passage = " ".join(f"w{k}" for k in range(20))
     ends = ["last\u3000", "last \u00a0", "last\u0085", "last\x1c", "last"]

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfeed.llm.words import Words, grams, mixed, slices, words
@@ -116,10 +116,10 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     found = (texts.withColumn("whole", F.hash("text"))
              .mapInArrow(seeds, f"seed long, id {kind}, whole int, again boolean"))
-    repeated = (found.groupBy("seed").agg(F.min("whole").alias("low"), F.max("whole").alias("high"),
-                                          F.bool_or("again").alias("again"))
-                .filter("again OR low < high").select("seed"))
-    suspects = (found.join(repeated, "seed", "left_semi").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
+    # Windows over the rows of a seed, and of a key below, need one shuffle where an aggregate joined back needs two.
+    here = Window.partitionBy("seed")
+    repeated = F.bool_or("again").over(here) | (F.min("whole").over(here) < F.max("whole").over(here))
+    suspects = (found.withColumn("repeated", repeated).filter("repeated").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
                 .join(copies, "id", "left_anti"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +148,7 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     windows = rows.join(suspects, "id", "left").mapInArrow(extend, f"key long, id {kind}, start int")
     place = F.struct("id", "start")
-    earliest = (windows.groupBy("key").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-                .filter("n > 1").drop("n"))
-    later = (windows.join(earliest, "key").filter(place > F.col("earliest"))
+    later = (windows.withColumn("earliest", F.min(place).over(Window.partitionBy("key"))).filter(place > F.col("earliest"))
              .groupBy("id").agg(F.collect_set("start").alias("starts")))
     marks = later.withColumn("copy", F.lit(False)).unionByName(
         copies.select("id", F.array().cast("array<int>").alias("starts"), F.lit(True).alias("copy")))
