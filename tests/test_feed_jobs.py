@@ -55,6 +55,15 @@ def test_price_changes_compare_with_the_message_before(spark, folder):
         ("prices", 0, 11, 4, 1, int(OLD), 1.0, 1.5), ("prices", 1, 4, 4, 1, int(NEW), 1.5, 2.0)]
 
 
+def test_resent_values_are_found_at_other_positions_and_not_in_copies(spark, folder):
+    df = feed.resent_payloads(spark, folder)
+    text = message(body(**ITEM_1, p33="00000000150"), OLD)
+    assert rows(df) == [(text, 2, datetime(2026, 3, 6, 9, 5), datetime(2026, 3, 6, 10, 0))]
+    # Values are grouped only above the join that leaves those whose hash repeats.
+    below = df._jdf.queryExecution().optimizedPlan().toString().split("Join LeftSemi")[1]
+    assert not any("Aggregate" in line and "value#" in line for line in below.split("\n"))
+
+
 def test_conflicts_need_different_bodies_under_one_stamp(spark, folder):
     assert rows(feed.same_stamp_conflicts(spark, folder)) == [(4, 1, int(NEW), 2)]
 

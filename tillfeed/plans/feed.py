@@ -111,9 +111,16 @@ def replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resent_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Values published at two or more distinct positions, compared byte for byte."""
-    src = common.messages(spark, folder).filter(F.col("value").isNotNull())
-    per_position = distinct_positions(src, ["value", "timestamp"])
+    """Values published at two or more distinct positions, compared byte for byte.
+
+    Most values occur once.  Positions are counted by a short hash of the value first,
+    so only values whose hash repeats are held in memory and compared as a whole.
+    """
+    src = common.messages(spark, folder).filter(F.col("value").isNotNull()).withColumn("_hash", F.xxhash64("value"))
+    repeated = distinct_positions(src, ["_hash"]).groupBy("_hash").count().filter("count >= 2").select("_hash")
+    # A hash join passes the values on as they come, where a merge join would sort them all.
+    suspects = src.join(repeated.hint("shuffle_hash"), "_hash", "left_semi")
+    per_position = distinct_positions(suspects, ["value", "timestamp"])
     return (per_position.groupBy("value")
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.min("timestamp").alias("first_timestamp"),
