@@ -29,6 +29,13 @@ def test_a_cut_lasts_until_its_regular_price_is_back(spark, per_span):
     assert sorted(tuple(r) for r in cuts.collect()) == [("a", 10.0, 6.0, 5, 6), ("a", 10.0, 7.0, 1, 4), ("a", 12.0, 5.0, 8, None)]
 
 
+def test_messages_are_decoded_once_for_all_steps_of_the_cuts(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(prices, "price_cuts", lambda sales, *others: sales)
+    sales = prices.temporary_price_cuts(spark, f"{data_dir}/sf0.001")
+    assert "regexp" not in sales._jdf.queryExecution().optimizedPlan().toString()
+    assert not sales.isEmpty()
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_republished_messages_decode_to_the_table(spark, data_dir, name):
     folder = f"{data_dir}/{name}"

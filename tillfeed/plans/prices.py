@@ -108,9 +108,11 @@ def temporary_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """When an item's sale price fell in a store, how low it went, and when it was back."""
     layout = common.lenient(spark, folder)
     narrow = Layout(layout.name, tuple(layout.field(c) for c in [*KEY_COLUMNS, PRICE]))
-    sent = common.good(decode_messages(common.messages(spark, folder), narrow, keep=["topic", *ARRIVAL])).filter(f"{PRICE} > 0")
+    sent = common.good(decode_messages(common.messages(spark, folder), narrow, keep=["topic", *ARRIVAL]))
     # Stamps read yyyyMMddHHmmss, so a span is an hour.  Copies of a message meet in one partition and go there.
     sales = sent.withColumn("span", F.expr("rtimestamp div 10000")).repartition(*KEY_COLUMNS, "span").distinct()
+    # Written once: spans and rows both read the sales, and a filter on the price would otherwise parse it again and again.
+    sales = checkpointed(sales).filter(f"{PRICE} > 0")
     return price_cuts(sales, KEY_COLUMNS, ["rtimestamp", *ARRIVAL], PRICE)
 
 
