@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tillfeed.llm.repeated_bytes import remove_repeated_bytes
+from tillfeed.llm.repeated_bytes import (
+    ROW_RUNS, RUNS, Splitters, cut_runs, equal_strings, remove_repeated_bytes, text_runs,
+)
 
 SCHEMA = "doc_id long, text string, id string, kept string"
 
@@ -61,3 +65,40 @@ def test_repeated_and_missing_ids(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+def test_runs_of_many_slices_share_a_row_for_each_bucket():
+    pick = random.Random(3)
+    texts = pa.array(["".join(pick.choices("abcdefgh ", k=20_000)) for _ in range(60)])  # over a megabyte of made-up letters
+    batch = pa.RecordBatch.from_arrays([pa.array(range(60)), texts], ["id", "text"])
+    keys = [[] for _ in range(60)]
+    for begin, _, _, run in text_runs(batch, 50):
+        for text, key in zip(run.texts, run.keys.astype(np.uint32).view(np.int32)):
+            keys[begin + text].append(int(key))
+    batch = batch.append_column("keys", pa.array(keys, pa.list_(pa.int32())))
+    borders = np.linspace(0, 2**32, 21)[1:-1].astype(np.uint32)
+    rows = pa.Table.from_batches(cut_runs(Splitters(borders, np.zeros(19, np.int64)), 50)(iter([batch])), RUNS)
+    total = sum(map(len, keys))
+    assert set(rows["bucket"].to_pylist()) == set(range(20))
+    assert sum(len(k) // 4 for k in rows["keys"].to_pylist()) == total
+    assert len(rows) <= 20 + total // ROW_RUNS
+
+
+def test_only_tokens_with_several_borders_are_divided_by_id():
+    splitters = Splitters(np.array([5, 9, 9, 12], np.uint32), np.array([40, 10, 20, 7]))
+    keys, ids = np.array([5, 5, 9, 9, 9, 12, 12, 13], np.uint32), np.array([1, 90, 5, 10, 30, 1, 9, 0])
+    assert splitters.bucket(keys, ids).tolist() == [0, 0, 1, 2, 3, 3, 3, 4]
+    tokens, buckets = splitters.divided()
+    assert (tokens.tolist(), buckets) == ([9], {1, 2, 3})
+
+
+def test_classes_of_equal_strings():
+    pick = random.Random(5)
+    data = bytes(pick.choices(b"ab", k=3_000)) + b"ab" * 400
+    words = np.array([int.from_bytes(data[k:k + 8].ljust(8, b"\0")) for k in range(len(data))], np.uint64)
+    at = np.array(pick.choices(range(len(data) - 40), k=4_000))
+    size, group = np.array(pick.choices([9, 12, 40], k=4_000)), np.array(pick.choices([1, 2], k=4_000))
+    order, classes = equal_strings(words, at, size, group)
+    strings = [(group[k], data[at[k]:at[k] + size[k]]) for k in order]
+    assert sorted(order) == list(range(4_000))
+    assert len(set(zip(classes.tolist(), strings))) == len(set(strings)) == classes[-1] + 1

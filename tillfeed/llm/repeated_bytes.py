@@ -9,11 +9,10 @@ in a suffix's first 50 bytes, the one with the smallest hash.  It depends on tho
 
 1. Tokens are counted over all documents; most belong to one text only and end here.
 2. Runs whose token repeats are range-partitioned by splitters sampled from the
-   tokens and ids, so a token that many documents share is spread over several
-   buckets.
+   tokens and ids, so a token with more runs than a bucket is spread over several.
 3. Each bucket sorts its suffixes by multikey quicksort and marks those whose first
    50 bytes also start in an earlier document.
-4. Strings of tokens that lie across a splitter are compared between buckets.
+4. Strings of tokens that are spread are compared between buckets.
 
 Texts equal to an earlier one as a whole go without any of this.
 """
@@ -42,6 +41,9 @@ PACKED = 1 << 20
 GROUP_BYTES = 16 << 20
 BUCKET_RUNS = 60_000
 SAMPLES_PER_BUCKET = 20
+#: Text bytes that a task gathers before it deals their runs out to buckets, and most runs in one packed row.
+DEALT_BYTES = 16 << 20
+ROW_RUNS = 1 << 14
 
 
 class Runs(NamedTuple):
@@ -121,20 +123,26 @@ def equal_strings(words: np.ndarray, at: np.ndarray, size: np.ndarray, group: np
     """Order and class of the strings ``size`` bytes long from ``at`` on; a class has one group and equal bytes.
 
     Multikey quicksort with eight bytes as one character: each round sorts by the
-    next character only those strings that are still equal.
+    next character only classes of strings that were equal so far and differ in it.
     """
     order = np.lexsort((size, group))
     new = np.append(True, (group[order][1:] != group[order][:-1]) | (size[order][1:] != size[order][:-1]))[:len(order)]
+    tied = np.arange(len(order))
     for depth in range(0, int(size.max(initial=0)), 8):
-        alone = new & np.append(new[1:], True)[:len(new)]
-        tied = np.flatnonzero(~alone)
+        alone = new[tied] & np.append(new[tied[1:]], True)[:len(tied)]
+        tied = tied[~alone & (size[order[tied]] > depth)]
         if not len(tied):
             break
-        member, classes = order[tied], np.cumsum(new)[tied]
+        member, first = order[tied], np.flatnonzero(new[tied])
         character = words[at[member] + np.minimum(depth, size[member] - 8)]
+        sizes = np.diff(first, append=len(tied))
+        differ = np.logical_or.reduceat(character != np.repeat(character[first], sizes), first)
+        unsorted = np.repeat(differ, sizes)
+        classes = np.repeat(np.arange(len(first)), sizes)[unsorted]
+        member, character, places = member[unsorted], character[unsorted], tied[unsorted]
         again = np.lexsort((character, classes))
-        order[tied], character = member[again], character[again]
-        new[tied[1:]] |= character[1:] != character[:-1]
+        order[places], character = member[again], character[again]
+        new[places[1:]] |= character[1:] != character[:-1]
     return order, np.cumsum(new) - 1
 
 
@@ -147,18 +155,30 @@ def earliest(order: np.ndarray, classes: np.ndarray, ids: np.ndarray) -> np.ndar
 
 
 class Splitters(NamedTuple):
-    """Borders between buckets: pairs of a token and an id, in ascending order."""
+    """Borders between buckets: pairs of a token and an id, in ascending order.
+
+    Only a token with two borders or more, which has more runs than a bucket should
+    hold, is divided by id.
+    """
     keys: np.ndarray
     ids: np.ndarray
 
     def bucket(self, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        out = np.searchsorted(self.keys, keys, "left")
-        for key in np.intersect1d(self.keys, keys):
-            same = keys == key
-            low, high = np.searchsorted(self.keys, key, "left"), np.searchsorted(self.keys, key, "right")
-            out[same] = low + np.searchsorted(self.ids[low:high], ids[same], "right")
+        low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
+        out = low.copy()
+        divided = np.flatnonzero(high - low > 1)
+        divided = divided[np.argsort(low[divided], kind="stable")]
+        for same in np.split(divided, np.flatnonzero(np.diff(low[divided])) + 1):
+            if len(same):
+                out[same] += np.searchsorted(self.ids[low[same[0]]:high[same[0]]], ids[same], "right")
         return out
 
+    def divided(self) -> tuple[np.ndarray, set[int]]:
+        """The tokens divided by id, and the buckets that hold any of them."""
+        keys, first, borders = np.unique(self.keys, return_index=True, return_counts=True)
+        several = borders > 1
+        return keys[several], {int(b) for low, n in zip(first[several], borders[several]) for b in range(low, low + n + 1)}
+
 
 def count_tokens(groups: int, window: int) -> Callable:
     """Tokens of each text, packed by group; those that three texts here share need no counting elsewhere."""
@@ -226,7 +246,23 @@ def shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def cut_runs(splitters: Splitters, window: int) -> Callable:
     """Text of the runs whose token repeats, packed by bucket."""
+    def dealt(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        keys, ids, starts, places, sizes = (np.concatenate(column) for column in list(zip(*found))[:5])
+        data = np.concatenate([part[5] for part in found])
+        bucket = splitters.bucket(keys, ids)
+        order = np.argsort(bucket, kind="stable")
+        new = np.append(True, np.diff(bucket[order]) != 0)[:len(order)]
+        new[::ROW_RUNS] = True
+        for rows in np.split(order, np.flatnonzero(new)[1:]):
+            if len(rows):
+                ends = np.cumsum(sizes[rows])
+                at = np.arange(ends[-1]) + np.repeat(places[rows] - ends + sizes[rows], sizes[rows])
+                yield pa.RecordBatch.from_arrays([pa.array([x], field.type) for x, field in zip((
+                    int(bucket[rows[0]]), keys[rows].tobytes(), ids[rows].tobytes(), starts[rows].astype(np.int32).tobytes(),
+                    sizes[rows].astype(np.uint16).tobytes(), data[at].tobytes()), RUNS)], schema=RUNS)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             batch = batch.select(["id", "text", "keys"]).filter(batch["keys"].is_valid())
             ids = batch["id"].to_numpy()
@@ -236,31 +272,29 @@ def cut_runs(splitters: Splitters, window: int) -> Callable:
                 wanted = text << np.uint64(32) | shared.flatten().to_numpy().view(np.uint32)
                 keys = run.keys.astype(np.uint32)
                 at = np.flatnonzero(np.isin(run.texts.astype(np.uint64) << np.uint64(32) | keys, wanted))
-                keys, starts, texts = keys[at], run.starts[at], run.texts[at]
-                sizes, owner = run.counts[at] + window - 1, ids[begin + texts]
-                bucket = splitters.bucket(keys, owner)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order]) != 0) + 1
-                for rows in np.split(order, cuts):
-                    if len(rows):
-                        ends = np.cumsum(sizes[rows])
-                        places = np.arange(ends[-1]) + np.repeat(starts[rows] - ends + sizes[rows], sizes[rows])
-                        yield pa.RecordBatch.from_pylist([{
-                            "bucket": int(bucket[rows[0]]), "keys": keys[rows].tobytes(), "ids": owner[rows].tobytes(),
-                            "starts": (starts[rows] - offsets[texts[rows]]).astype(np.int32).tobytes(),
-                            "sizes": sizes[rows].astype(np.uint16).tobytes(), "data": data[places].tobytes()}], RUNS)
+                starts, texts = run.starts[at], run.texts[at]
+                found.append((keys[at], ids[begin + texts], starts - offsets[texts], size + starts,
+                              run.counts[at] + window - 1, data))
+                size += len(data)
+                if size >= DEALT_BYTES:
+                    yield from dealt(found)
+                    found, size = [], 0
+        if size:
+            yield from dealt(found)
 
     return cut
 
 
-def compare_suffixes(window: int, across: np.ndarray | None = None) -> Callable:
+def compare_suffixes(window: int, across: np.ndarray | None = None, buckets: set[int] = frozenset()) -> Callable:
     """Spans of each document that earlier ones in the same bucket hold.
 
-    With ``across``, the tokens at the splitters, return instead the strings under
-    those tokens that no earlier document in the bucket holds.
+    With ``across``, the tokens that are spread over ``buckets``, return instead the
+    strings under those tokens that no earlier document in the bucket holds.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in by_group(batches, "bucket"):
+        for bucket, rows in by_group(batches, "bucket"):
+            if across is not None and bucket not in buckets:
+                continue
             keys, ids, starts, sizes, data = (joined(rows, c, t) for c, t in (
                 ("keys", np.uint32), ("ids", np.int64), ("starts", np.int32), ("sizes", np.uint16), ("data", np.uint8)))
             sizes = sizes.astype(np.int64)
@@ -328,6 +362,9 @@ def without_spans(text: pa.Array, spans: pa.Array, copy: pa.Array) -> pa.Array:
     rows = []
     for value, found, whole in zip(text, spans, copy):
         data = np.frombuffer((value.as_py() or "").encode(), np.uint8)
+        if not found.is_valid and not whole.as_py():
+            rows.append((len(data), 0, 0, data.tobytes()))
+            continue
         gone = np.full(len(data), bool(whole.as_py()))
         if found.is_valid and not whole.as_py():
             pairs = np.frombuffer(b"".join(found.as_py()), np.int32).reshape(-1, 2)
@@ -377,9 +414,10 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                                       "sizes binary, data binary")
              .repartition("bucket").sortWithinPartitions("bucket"))
     spans = found.mapInArrow(compare_suffixes(window), "id long, spans binary")
-    if len(splitters.keys):
+    across, buckets = splitters.divided()
+    if len(across):
         places = F.collect_list(F.struct("id", "start")).alias("places")
-        strings = found.mapInArrow(compare_suffixes(window, np.unique(splitters.keys)), "string binary, id long, start int")
+        strings = found.mapInArrow(compare_suffixes(window, across, buckets), "string binary, id long, start int")
         later = (strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last"), places)
                  .filter("first < last").select("first", F.inline("places")).filter("id > first"))
         spans = spans.union(later.select("id", "start").mapInArrow(windows_as_spans(window), "id long, spans binary"))

@@ -1,8 +1,8 @@
 """White-space separated words of whole Arrow text columns, as numpy arrays of hashes.
 
 A word is a maximal run of bytes other than space and the five ASCII control
-characters U+0009..U+000D.  Hashing works on the UTF-8 buffer of a batch, a few
-megabytes at a time, so memory does not grow with the batch.
+characters U+0009..U+000D.  Hashing works on the UTF-8 buffer of a batch, a slice
+at a time, so memory does not grow with the batch.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 19
+#: So small that arrays with eight bytes for each byte of a slice stay in a core's cache.
+SLICE_BYTES = 1 << 17
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _IS_WORD = np.ones(256, dtype=bool)
