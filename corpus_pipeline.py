@@ -7,6 +7,9 @@ result is written as Parquet before the next one reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,24 @@ from tillfeed.llm.storage import stored
 from tillfeed.sources import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Most text that a task hands to Python at once.  A batch takes its size several times over, in the JVM and in Python.
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(stage: Callable) -> Callable:
+    """Let ``stage`` pass documents to Python in batches of BATCH_BYTES.
+
+    The setting stays with the session, because Spark reads it when the result is used.
+    """
+    @wraps(stage)
+    def prepared(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, folder)
+
+    return prepared
 
 
+@in_small_batches
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; documents without any letter go."""
     model = language.fit(docs.filter(~jobs.held_out("doc_id")))
@@ -35,6 +54,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return stored(docs.groupBy("doc_id").agg(row).select("doc_id", "row.*").select(COLUMNS), "documents-by-id")
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
 
@@ -47,12 +67,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
 
 
+@in_small_batches
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take passages that an earlier document holds out of the texts; documents left empty by that go."""
     cut = remove_passages(docs).filter("n_removed = 0 OR n_removed < n_words")
     return cut.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(COLUMNS)
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents so that sources, languages and rated classes reach their target shares."""
     sizes = docs.select("doc_id", "source", "lang", mixing.token_count("text").alias("n_tokens"))
@@ -60,6 +82,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.join(mix.filter("sampled").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
 
 
+@in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document."""
     return byte_bpe.encode(docs, jobs.tokenizer_file("byte_bpe_50k.tiktoken"))

@@ -1,5 +1,8 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -23,3 +26,22 @@ def test_one_row_for_each_id_and_none_without(spark):
     texts = [(1, "a short text"), (1, "another text, which is longer"), (1, None), (2, "same"), (2, "same"), (None, "no id")]
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "")
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "another text, which is longer"), (2, "same")]
+
+
+def test_documents_reach_python_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(0, 3_000, 1, 1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 800).alias("text"), F.lit("en").alias("lang"),
+        F.lit("web").alias("source"), F.lit(4_000).cast("long").alias("n_chars"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    try:
+        corpus_pipeline.drop_repeated_passages(spark, docs, "")
+        found = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(found) > 12_000_000 and max(found) < 5_000_000
